@@ -42,3 +42,16 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")
                                + F.lit(start - 1)))
             .drop("_part", "_local", "_offset"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Cuts the lineage (a lost executor recomputes from the copy, not from
+    the source scan) and lets several statistics read a small result once
+    computed.  The folder is ``spark.checkpoint.dir``.
+    """
+    from flocklens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -36,13 +36,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs cut lineage and stage intermediate tables there, never on a
     machine-local path.  Raises when the setting is missing.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def publish_dir(spark: SparkSession, name: str) -> str:
