@@ -2,42 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TINY = 2.0 ** -15   # below this, |x| * 10^4 < 0.5 and the value rounds to zero
 _HUGE = 2.0 ** 47    # above this, fall back to Java formatting
 
 
-def fixed4(x: Column) -> Column:
-    """Text of a double to four decimals, rounded from its exact binary value.
+def with_fixed4(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: text of double ``source`` to four decimals, rounded exactly.
 
-    Halves round away from zero; NaN prints ``NaN``, infinities print
-    ``Infinity`` / ``-Infinity``, null stays null.  Java's ``%.4f`` rounds the
-    shortest decimal form instead (so 27.94255, stored a hair below the
-    half, would print ...26).  Here the double is split into an integer
-    mantissa ``m`` and a power of two, and ``|x| * 10^4 = m * 625 / 2^(k-4)``
-    is divided with exact long shifts, so ties are decided on the stored bits.
+    Rounding uses the stored binary value, halves away from zero (as in
+    JavaScript's ``toFixed``); NaN prints ``NaN``, infinities ``Infinity`` /
+    ``-Infinity``, null stays null.  Java's ``%.4f`` instead rounds the
+    shortest decimal form (27.94255, stored a hair below the half, would
+    print ...26).  The double is split into an integer mantissa ``m`` and a
+    power of two, so that ``|x| * 10^4 = m * 625 / 2^(k-4)``, and divided
+    with exact long shifts.  Each step is its own projection so the
+    generated code stays small.
     """
-    a = F.abs(x)
-    e0 = F.floor(F.log2(a))
-    e = (e0 - F.when(a < F.pow(F.lit(2.0), e0), 1).otherwise(0)
-         + F.when(a >= F.pow(F.lit(2.0), e0 + 1), 1).otherwise(0))
-    k = F.lit(52) - e
-    m = (a * F.pow(F.lit(2.0), k)).cast("long")
-    p = m * F.lit(625)
-    s = (k - F.lit(4)).cast("int")
-    q = F.call_function("shiftright", p, s)
-    rem = p - F.call_function("shiftleft", q, s)
-    n = q + F.when(rem >= F.call_function("shiftleft", F.lit(1).cast("long"), s - 1), 1).otherwise(0)
-    n = F.when(a < F.lit(_TINY), F.lit(0).cast("long")).otherwise(n)
-    frac = n % F.lit(10000)
-    whole = ((n - frac) / F.lit(10000)).cast("long")
+    x = F.col(source)
+    # Only finite magnitudes in [2^-15, 2^47) go through the exact path.
+    a = F.when(~F.isnan(x) & (F.abs(x) >= F.lit(_TINY)) & (F.abs(x) < F.lit(_HUGE)), F.abs(x))
+    tmp = [f"_{target}_{i}" for i in range(6)]
+    e0, e, m, s, q, n = tmp
+    out = df.withColumn(e0, F.floor(F.log2(a)))
+    out = out.withColumn(e, F.col(e0)
+                         - F.when(a < F.pow(F.lit(2.0), F.col(e0)), 1).otherwise(0)
+                         + F.when(a >= F.pow(F.lit(2.0), F.col(e0) + 1), 1).otherwise(0))
+    out = out.withColumn(m, (a * F.pow(F.lit(2.0), F.lit(52) - F.col(e))).try_cast("long")
+                         * F.lit(625))
+    out = out.withColumn(s, (F.lit(48) - F.col(e)).cast("int"))
+    out = out.withColumn(q, F.call_function("shiftright", F.col(m), F.col(s)))
+    rem = F.col(m) - F.call_function("shiftleft", F.col(q), F.col(s))
+    half = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(s) - 1)
+    out = out.withColumn(n, F.when(F.abs(x) < F.lit(_TINY), F.lit(0).cast("long"))
+                         .otherwise(F.col(q) + F.when(rem >= half, 1).otherwise(0)))
+    frac = F.col(n) % F.lit(10000)
+    whole = ((F.col(n) - frac) / F.lit(10000)).cast("long")
     body = F.concat(whole.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 4, "0"))
     sign = F.when(x < F.lit(0.0), F.lit("-")).otherwise(F.lit(""))
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
+    text = (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("NaN"))
             .when(x == F.lit(float("inf")), F.lit("Infinity"))
             .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
-            .when(a >= F.lit(_HUGE), F.format_string("%.4f", x))
+            .when(F.abs(x) >= F.lit(_HUGE), F.format_string("%.4f", x))
             .otherwise(F.concat(sign, body)))
+    return out.withColumn(target, text).drop(*tmp)

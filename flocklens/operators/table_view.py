@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flocklens.functions import counts
-from flocklens.functions.text import fixed4
+from flocklens.functions.text import with_fixed4
 from flocklens.operators.rows import day_of_month_filter, species_search_filter
 
 
@@ -45,7 +45,8 @@ def observation_report(sightings: DataFrame) -> DataFrame:
     """Every report as the table prints it: all text, nulls as ''."""
     def txt(c):
         return F.coalesce(c, F.lit(""))
-    return sightings.select(
+    formatted = with_fixed4(with_fixed4(sightings, "latitude", "_lat_txt"), "longitude", "_lng_txt")
+    return formatted.select(
         "obs_id",
         txt(F.date_format("observation_date", "MMM dd, yyyy")).alias("date"),
         txt(F.col("common_name")).alias("common_name"),
@@ -54,6 +55,6 @@ def observation_report(sightings: DataFrame) -> DataFrame:
         txt(F.col("state")).alias("state"),
         txt(F.col("county")).alias("county"),
         txt(F.col("locality")).alias("locality"),
-        txt(fixed4(F.col("latitude"))).alias("latitude"),
-        txt(fixed4(F.col("longitude"))).alias("longitude"),
+        txt(F.col("_lat_txt")).alias("latitude"),
+        txt(F.col("_lng_txt")).alias("longitude"),
         txt(F.col("duration_minutes").cast("string")).alias("duration_minutes"))
