@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,13 +47,19 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as a Parquet table in the shared folder and continue from it.
 
-    Cuts the lineage (a lost executor recomputes from the copy, not from
-    the source scan) and lets several statistics read a small result once
-    computed.  The folder is ``spark.checkpoint.dir``.
+    Cuts the lineage (a lost executor recomputes from the written table, not
+    from the source scan) and lets several consumers read a result that was
+    computed once.  The table goes to a fresh folder under
+    ``spark.checkpoint.dir``.  Unlike ``DataFrame.checkpoint``, which
+    computes the plan once to count it and again to save it, this runs the
+    plan once.
     """
     from flocklens.session import shared_dir
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+

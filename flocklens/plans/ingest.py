@@ -56,11 +56,14 @@ def standardize_sightings(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     Rows are range-partitioned on (obs_month, state_code, obs_id) before the
     write: each task writes a few partition folders, and a busy region-month
-    spreads over several tasks instead of one.
+    spreads over several tasks instead of one.  By default there are as many
+    write tasks as input splits, so output files stay near the input split
+    size whatever the data volume.
     """
     path = out_dir or publish_dir(spark, "standardize_sightings")
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = standardize(read_sightings(spark, tables_dir))
+    raw = read_sightings(spark, tables_dir)
+    n = partitions or raw.rdd.getNumPartitions()
+    table = standardize(raw)
     (table.repartitionByRange(n, "obs_month", "state_code", "obs_id")
      .write.mode("overwrite").partitionBy("obs_month", "state_code").parquet(path))
     return spark.read.parquet(path).select(*STANDARD_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flocklens.functions import counts
 from flocklens.operators import grids, rollups, rows, table_view
+from flocklens.operators.common import materialize
 from flocklens.operators.sql import DEFAULT_QUERY, query_sightings
 from flocklens.plans import defaults
 from flocklens.session import publish_dir
@@ -73,7 +74,8 @@ def observation_report(spark: SparkSession, tables_dir: str,
     path = out_dir or publish_dir(spark, "observation_report")
     report = table_view.observation_report(_s(spark, tables_dir))
     write_delimited(report, path)
-    return (spark.read.option("header", True).schema(report.schema).csv(path)
+    return (spark.read.option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').schema(report.schema).csv(path)
             .fillna("", subset=[c for c in report.columns if c != "obs_id"]))
 
 
@@ -130,15 +132,21 @@ def heatmap_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.heatmap_domain(rollups.state_month_totals(_s(spark, tables_dir)))
 
 
+def _state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # At most twelve rows per region: materialised once, then read by both
+    # the colour domain and the cells.
+    return materialize(rollups.state_month_totals(_s(spark, tables_dir)))
+
+
 def heatmap_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-scale position of each heat-map cell."""
-    totals = rollups.state_month_totals(_s(spark, tables_dir))
+    totals = _state_month(spark, tables_dir)
     return rollups.heatmap_scores(rollups.state_month_matrix(totals), totals)
 
 
 def state_heatmap_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per region with twelve monthly totals and the colour domain."""
-    return rollups.state_heatmap_wide(rollups.state_month_totals(_s(spark, tables_dir)))
+    return rollups.state_heatmap_wide(_state_month(spark, tables_dir))
 
 
 def period_species_state_totals(spark: SparkSession, tables_dir: str, date=None,

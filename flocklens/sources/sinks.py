@@ -31,7 +31,7 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None =
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
-    """Delimited text with a header line; empty strings stay quoted-empty."""
+    """Delimited text with a header line, RFC 4180 quoting (quotes doubled)."""
     (df.write.mode("overwrite").option("header", True).option("sep", sep)
-     .option("emptyValue", "").csv(path))
+     .option("quote", '"').option("escape", '"').option("emptyValue", "").csv(path))
     return path
