@@ -89,3 +89,10 @@ SQL_SORT_KEY = "coalesce(" + SQL_NUMBER + ", 0.0::DOUBLE)"
 def sql(template: str, column: str) -> str:
     """Fill a reading's SQL template with a column expression."""
     return template.replace("{c}", column)
+
+
+COUNT_RULES_SQL = ("SELECT obs_id, observation_count AS count_raw, "
+                   + sql(SQL_COUNT_INT, "observation_count") + "::INTEGER AS count_int, "
+                   + sql(SQL_COUNT_DOUBLE, "observation_count") + " AS count_double, "
+                   + sql(SQL_WEIGHT, "observation_count") + " AS weight, "
+                   + sql(SQL_SORT_KEY, "observation_count") + " AS sort_key FROM sightings")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.functions import counts
 from flocklens.functions.geometry import HEX_RADIUS, Zone, hex_axial, hex_centre, project
 
 
@@ -99,3 +100,97 @@ def map_layer(hexes: DataFrame) -> DataFrame:
     """Scored hexagons in the published layer's column order."""
     return hex_scores(hexes).select("q", "r", "cx", "cy", "count", "avg_flock",
                                     "density_score", "flock_score")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the tests.
+_ZONES_SQL = """
+z0 AS (SELECT *, CASE zone_id WHEN 'lower48' THEN 0 WHEN 'north' THEN 1 WHEN 'islands' THEN 2
+                 ELSE 3 END AS zo,
+              (sin(radians(parallel_1)) + sin(radians(parallel_2))) / 2 AS n
+       FROM map_zones),
+z1 AS (SELECT *, cos(radians(parallel_1)) * cos(radians(parallel_1))
+                 + 2 * n * sin(radians(parallel_1)) AS c FROM z0),
+zones AS (SELECT *, sqrt(c - 2 * n * sin(radians(origin_lat))) / n AS rho0 FROM z1)"""
+
+
+def _projected_sql(source: str, key: str, lng: str, lat: str) -> str:
+    """Rows of ``source`` with the first containing zone's pixel x and y."""
+    d = f"(s.{lng} - p.origin_lng)"
+    wrapped = f"({d} - 360 * floor(({d} + 180) / 360))"
+    rho = f"(sqrt(p.c - 2 * p.n * sin(radians(s.{lat}))) / p.n)"
+    theta = f"(p.n * radians({wrapped}))"
+    return f"""
+SELECT {key}, p.zone_id,
+       p.offset_x + p.scale * ({rho} * sin({theta})) AS x,
+       p.offset_y - p.scale * (p.rho0 - {rho} * cos({theta})) AS y
+FROM {source} s LEFT JOIN LATERAL (
+  SELECT * FROM zones
+  WHERE s.{lng} IS NOT NULL AND s.{lat} IS NOT NULL AND NOT isnan(s.{lng}) AND NOT isnan(s.{lat})
+    AND s.{lng} >= west AND s.{lng} <= east AND s.{lat} >= south AND s.{lat} <= north
+  ORDER BY zo, zone_id LIMIT 1) p ON true"""
+
+
+PROJECT_POINTS_SQL = ("WITH " + _ZONES_SQL + "\n"
+                      + _projected_sql("sightings", "s.obs_id", "longitude", "latitude"))
+
+_GRID_CTE = """grid AS (
+  SELECT floor(longitude / 0.1::DOUBLE) * 0.1::DOUBLE + 0.05::DOUBLE AS lng_bin,
+         floor(latitude / 0.1::DOUBLE) * 0.1::DOUBLE + 0.05::DOUBLE AS lat_bin,
+         count(*)::BIGINT AS count,
+         avg({cd})::DOUBLE AS avg_flock
+  FROM sightings
+  WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)
+  GROUP BY floor(longitude / 0.1::DOUBLE), floor(latitude / 0.1::DOUBLE))"""
+
+
+def _hex_sql(grid_cte: str) -> str:
+    """CTEs ``cells`` (grid cell, q, r, cx, cy) and ``hexes`` over a ``grid`` CTE."""
+    proj = _projected_sql("grid", "s.lng_bin, s.lat_bin, s.count, s.avg_flock",
+                          "lng_bin", "lat_bin")
+    return f"""WITH {_ZONES_SQL},
+{grid_cte},
+proj AS ({proj}),
+f AS (SELECT *, (x * sqrt(3) / 3 - y / 3) / 7 AS fq, (2 * y / 3) / 7 AS fr FROM proj
+      WHERE x IS NOT NULL),
+g AS (SELECT *, -fq - fr AS fs, floor(fq + 0.5) AS q0, floor(fr + 0.5) AS r0,
+             floor(-fq - fr + 0.5) AS s0 FROM f),
+h AS (SELECT *, abs(q0 - fq) AS dq, abs(r0 - fr) AS dr, abs(s0 - fs) AS ds FROM g),
+cells AS (
+  SELECT lng_bin, lat_bin, count, avg_flock,
+         CAST(CASE WHEN dq > dr AND dq > ds THEN -r0 - s0 ELSE q0 END AS BIGINT) AS q,
+         CAST(CASE WHEN NOT (dq > dr AND dq > ds) AND dr > ds THEN -q0 - s0 ELSE r0 END AS BIGINT)
+           AS r
+  FROM h),
+hexes AS (
+  SELECT q, r, 7 * sqrt(3) * (q + r / 2.0) AS cx, 1.5 * 7 * r AS cy, sum(count) AS count,
+         sum(CASE WHEN avg_flock IS NULL OR isnan(avg_flock) OR avg_flock = 0 THEN 1.0
+                  ELSE avg_flock END * count) / sum(count) AS avg_flock
+  FROM cells GROUP BY q, r),
+b AS (SELECT greatest(1.0, min(count)) AS min_count, max(count)::DOUBLE AS max_count,
+             greatest(1.0, min(avg_flock)) AS min_flock, max(avg_flock) AS hi_f FROM hexes),
+bounds AS (SELECT *, greatest(min_flock + 0.01, hi_f) AS max_flock FROM b),
+scored AS (
+  SELECT h.*, (ln(greatest(h.count, min_count)) - ln(min_count))
+               / CASE WHEN ln(max_count) - ln(min_count) = 0 THEN 1
+                      ELSE ln(max_count) - ln(min_count) END AS density_score,
+              (ln(greatest(h.avg_flock, min_flock)) - ln(min_flock))
+               / CASE WHEN ln(max_flock) - ln(min_flock) = 0 THEN 1
+                      ELSE ln(max_flock) - ln(min_flock) END AS flock_score,
+         min_count, max_count, min_flock, max_flock
+  FROM hexes h, bounds)"""
+
+
+_NATIONAL = _hex_sql(_GRID_CTE.format(cd=counts.sql(counts.SQL_COUNT_DOUBLE, "observation_count")))
+HEX_CELLS_SQL = _NATIONAL + """
+SELECT lng_bin, lat_bin, q, r, 7 * sqrt(3) * (q + r / 2.0) AS cx, 1.5 * 7 * r AS cy FROM cells"""
+HEX_DENSITY_SQL = _NATIONAL + """
+SELECT q, r, cx, cy, count::BIGINT AS count, avg_flock FROM hexes"""
+HEX_SCORES_SQL = _NATIONAL + """
+SELECT q, r, count::BIGINT AS count, avg_flock, density_score, flock_score,
+       min_count, max_count, min_flock, max_flock FROM scored"""
+NATIONAL_HEX_MAP_SQL = _NATIONAL + """
+SELECT q, r, cx, cy, count::BIGINT AS count, avg_flock, density_score, flock_score FROM scored"""
+HEX_OUTLINES_SQL = _NATIONAL + """,
+i AS (SELECT range::INTEGER AS i FROM range(6))
+SELECT q, r, i, cx + 7 * cos(radians(30 + 60 * i)) AS vx, cy + 7 * sin(radians(30 + 60 * i)) AS vy
+FROM hexes, i"""

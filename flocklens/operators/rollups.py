@@ -264,3 +264,28 @@ SELECT state,
   any_value(lo) AS lo, any_value(hi) AS hi, any_value(mid) AS mid
 FROM mx, dom GROUP BY state
 """
+
+PERIOD_SPECIES_STATE_TOTALS_SQL = f"""
+SELECT common_name AS species, state,
+       sum({counts.sql(counts.SQL_WEIGHT, 'observation_count')})::DOUBLE AS count
+FROM sightings
+WHERE observation_date >= date_trunc('month', (SELECT observation_date FROM sightings
+        WHERE observation_date IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1))
+  AND observation_date < date_trunc('month', (SELECT observation_date FROM sightings
+        WHERE observation_date IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1))
+        + INTERVAL 1 MONTH
+  AND common_name IS NOT NULL AND common_name <> '' AND state IS NOT NULL AND state <> ''
+GROUP BY 1, 2
+"""
+MONTH_TICKS_SQL = f"""
+WITH e AS ({DATE_EXTENT_SQL}),
+     t AS (SELECT start_day, total_days,
+                  unnest(generate_series(date_trunc('month', start_day) + INTERVAL 1 MONTH,
+                                         end_day::TIMESTAMP, INTERVAL 1 MONTH)) AS tick
+           FROM e WHERE total_days > 0)
+SELECT tick::DATE AS tick_date, (tick::DATE - start_day)::INTEGER AS day_offset,
+       (tick::DATE - start_day) / total_days * 100.0 AS pct, strftime(tick, '%b') AS label
+FROM t
+WHERE (tick::DATE - start_day) / total_days * 100.0 > 2
+  AND (tick::DATE - start_day) / total_days * 100.0 < 98
+"""

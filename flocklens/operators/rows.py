@@ -174,3 +174,48 @@ def observation_records(sightings: DataFrame) -> DataFrame:
         "country", "state", "county", "locality",
         F.col("longitude").alias("lng"), F.col("latitude").alias("lat"),
         "observation_date", "duration_minutes")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the tests.
+# The jobs' open parameters default to the busiest slice of the data; the
+# same choices are written here as subqueries.
+BUSIEST_DAY_SQL = """(SELECT observation_date FROM sightings WHERE observation_date IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 DESC LIMIT 1)"""
+BUSIEST_STATE_SQL = """(SELECT substr(state_code, 4) FROM sightings WHERE starts_with(state_code, 'US-')
+  GROUP BY state_code ORDER BY count(*) DESC, state_code LIMIT 1)"""
+_VIEW_SELECT = ("SELECT obs_id, common_name, observation_count, state, longitude AS lng, "
+                "latitude AS lat, observation_date FROM sightings")
+CALENDAR_MONTH_ROWS_SQL = f"""{_VIEW_SELECT}
+WHERE observation_date >= date_trunc('month', {BUSIEST_DAY_SQL})
+  AND observation_date < date_trunc('month', {BUSIEST_DAY_SQL}) + INTERVAL 1 MONTH
+"""
+SINGLE_DAY_ROWS_SQL = f"{_VIEW_SELECT} WHERE observation_date = {BUSIEST_DAY_SQL}"
+DAY_OF_MONTH_ROWS_SQL = f"{_VIEW_SELECT} WHERE day(observation_date) = 15"
+SPECIES_SEARCH_SQL = f"{_VIEW_SELECT} WHERE contains(lower(coalesce(common_name, '')), 'finch')"
+VALID_SIGHTINGS_SQL = """
+SELECT obs_id, common_name, state, longitude, latitude, observation_count, observation_date
+FROM sightings
+WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND common_name IS NOT NULL AND state IS NOT NULL
+"""
+_STATE_SELECT = f"""SELECT obs_id, longitude AS lng, latitude AS lat, common_name,
+  CAST(observation_date AS VARCHAR) AS observation_date,
+  {counts.sql(counts.SQL_COUNT_INT, 'observation_count')}::INTEGER AS observation_count
+FROM sightings
+WHERE state_code = 'US-' || {BUSIEST_STATE_SQL} AND longitude IS NOT NULL AND latitude IS NOT NULL"""
+STATE_OBSERVATIONS_SQL = _STATE_SELECT
+STATE_DATE_OBSERVATIONS_SQL = _STATE_SELECT + " AND obs_month = 5"
+FLAG_SELECTION_SQL = """
+WITH p AS (SELECT min(obs_id) AS pid FROM sightings),
+     names AS (SELECT DISTINCT common_name FROM sightings, p WHERE obs_id = pid)
+SELECT s.obs_id, s.common_name, coalesce(s.obs_id = p.pid, false) AS is_primary,
+       NOT coalesce(s.obs_id = p.pid, false)
+       AND EXISTS (SELECT 1 FROM names n WHERE n.common_name IS NOT DISTINCT FROM s.common_name)
+       AS is_selected
+FROM sightings s, p
+"""
+OBSERVATION_RECORDS_SQL = """
+SELECT obs_id, common_name, observation_count, scientific_name, subspecies_common_name,
+       subspecies_scientific_name, NULL::VARCHAR AS age, NULL::VARCHAR AS sex, country, state,
+       county, locality, longitude AS lng, latitude AS lat, observation_date, duration_minutes
+FROM sightings
+"""

@@ -16,3 +16,6 @@ def query_sightings(sightings: DataFrame, sql: str = DEFAULT_QUERY,
     """
     sightings.createOrReplaceTempView(view)
     return sightings.sparkSession.sql(sql)
+
+
+AD_HOC_SQL_SQL = DEFAULT_QUERY

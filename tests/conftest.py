@@ -56,6 +56,34 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _norm(v) -> str:
+    """Text form of a cell that is equal across engines for dates and times."""
+    import datetime as _dt
+    import math as _math
+
+    import pandas as _pd
+
+    if v is None or v is _pd.NaT or (isinstance(v, float) and _math.isnan(v)):
+        return "None"
+    if isinstance(v, _pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, _dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        return v.date().isoformat() if v.time() == _dt.time(0) else v.isoformat()
+    return str(v)
+
+
+def _sort_key(v) -> str:
+    """Sort key equal across engines: numbers by value, dates and text by _norm."""
+    import numbers
+
+    if isinstance(v, numbers.Number) and not isinstance(v, bool):
+        f = float(v)
+        return "None" if f != f else f"{f:.6f}"
+    return _norm(v)
+
+
 def frames_equal(spark_df, expected_pdf, tol: float = 1e-9) -> None:
     """Order-insensitive equality of a Spark result and a pandas frame."""
     import numpy as np
@@ -68,7 +96,7 @@ def frames_equal(spark_df, expected_pdf, tol: float = 1e-9) -> None:
     def ordered(df):
         k = df.copy()
         for c in cols:
-            k[c] = k[c].round(6) if k[c].dtype.kind == "f" else k[c].astype(str)
+            k[c] = k[c].map(_sort_key)
         return df.loc[k.sort_values(cols, na_position="first").index].reset_index(drop=True)
 
     a, b = ordered(got), ordered(expected_pdf)
@@ -77,7 +105,7 @@ def frames_equal(spark_df, expected_pdf, tol: float = 1e-9) -> None:
             assert np.allclose(a[c].astype(float), b[c].astype(float), rtol=tol, atol=tol,
                                equal_nan=True), c
         else:
-            assert (a[c].astype(str).values == b[c].astype(str).values).all(), c
+            assert (a[c].map(_norm).values == b[c].map(_norm).values).all(), c
 
 
 # Golden sightings: eight hand-made reports covering the count, coordinate,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from flocklens.operators import grids, regions, rollups
+from flocklens.functions import counts
+from flocklens.operators import grids, hexmap, regions, rollups, rows, sql
+from flocklens.plans import maps, views
 from flocklens.sources import manifest
 from flocklens.sources.tables import read_sightings, read_table
 from tests.conftest import duck, frames_equal
@@ -65,3 +67,35 @@ def test_matches_reference_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     build, sql = CASES[name]
     frames_equal(build(spark, tables), duck(tables).sql(sql).df())
+
+JOBS = {
+    "count_rules": (views.count_rules, counts.COUNT_RULES_SQL),
+    "valid_sightings": (views.valid_sightings, rows.VALID_SIGHTINGS_SQL),
+    "calendar_month_rows": (views.calendar_month_rows, rows.CALENDAR_MONTH_ROWS_SQL),
+    "single_day_rows": (views.single_day_rows, rows.SINGLE_DAY_ROWS_SQL),
+    "day_of_month_rows": (views.day_of_month_rows, rows.DAY_OF_MONTH_ROWS_SQL),
+    "species_search": (views.species_search, rows.SPECIES_SEARCH_SQL),
+    "state_observations": (views.state_observations, rows.STATE_OBSERVATIONS_SQL),
+    "state_date_observations": (views.state_date_observations, rows.STATE_DATE_OBSERVATIONS_SQL),
+    "flag_selection": (views.flag_selection, rows.FLAG_SELECTION_SQL),
+    "ad_hoc_sql": (views.ad_hoc_sql, sql.AD_HOC_SQL_SQL),
+    "month_grid_slice": (maps.month_grid_slice, grids.MONTH_GRID_SLICE_SQL),
+    "species_footprint": (maps.species_footprint, grids.SPECIES_FOOTPRINT_SQL),
+    "period_species_state_totals": (views.period_species_state_totals,
+                                    rollups.PERIOD_SPECIES_STATE_TOTALS_SQL),
+    "month_ticks": (views.month_ticks, rollups.MONTH_TICKS_SQL),
+    "project_points": (maps.project_points, hexmap.PROJECT_POINTS_SQL),
+    "hex_cells": (maps.hex_cells, hexmap.HEX_CELLS_SQL),
+    "hex_density": (maps.hex_density, hexmap.HEX_DENSITY_SQL),
+    "hex_scores": (maps.hex_scores, hexmap.HEX_SCORES_SQL),
+    "hex_outlines": (maps.hex_outlines, hexmap.HEX_OUTLINES_SQL),
+    "national_hex_map": (maps.national_hex_map, hexmap.NATIONAL_HEX_MAP_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_job_matches_reference_sql(spark, request, name, which):
+    tables = request.getfixturevalue(which)
+    job, query = JOBS[name]
+    frames_equal(job(spark, tables), duck(tables).sql(query).df())
