@@ -165,3 +165,40 @@ def in_polygon(polygon: Column, px: Column, py: Column) -> Column:
 def in_region(polygons: Column, px: Column, py: Column) -> Column:
     """Inside any polygon of a (multi)polygon region."""
     return F.exists(polygons, lambda p: in_polygon(p, px, py))
+
+
+def _albers_inverse(px: Column, py: Column, z: Zone) -> tuple[Column, Column]:
+    big_x = (px - F.lit(z.offset_x)) / F.lit(z.scale)
+    big_y = (F.lit(z.offset_y) - py) / F.lit(z.scale)
+    sign = 1.0 if z.n >= 0 else -1.0
+    dy = F.lit(z.rho0) - big_y
+    rho = F.sqrt(big_x * big_x + dy * dy) * F.lit(sign)
+    theta = F.atan2(big_x * F.lit(sign), dy * F.lit(sign))
+    s = (F.lit(z.c) - rho * rho * F.lit(z.n * z.n)) / F.lit(2 * z.n)
+    lat = F.when(F.abs(s) <= F.lit(1.0), F.degrees(F.asin(s)))
+    lng = F.lit(z.origin_lng) + F.degrees(theta / F.lit(z.n))
+    lng = lng - F.lit(360.0) * F.floor((lng + F.lit(180.0)) / F.lit(360.0))
+    return lng, lat
+
+
+def unproject(x: Column, y: Column, zones: list[Zone]) -> tuple[Column, Column, Column]:
+    """(zone_id, lng, lat) of a pixel, the inverse of :func:`project`.
+
+    A zone claims a pixel when its inverse (spherical Albers, Snyder's
+    equations) lands inside its own box.  Insets are drawn over the main
+    map, so later zones in precedence order win; null when no zone claims
+    the pixel.
+    """
+    ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    zid = lng = lat = None
+    for z in reversed(zones):
+        zl, za = _albers_inverse(x, y, z)
+        cond = ok & za.isNotNull() & _in_zone(zl, za, z)
+        if zid is None:
+            zid, lng, lat = F.when(cond, F.lit(z.zone_id)), F.when(cond, zl), F.when(cond, za)
+        else:
+            zid, lng, lat = zid.when(cond, F.lit(z.zone_id)), lng.when(cond, zl), lat.when(cond, za)
+    if zid is None:
+        null = F.lit(None)
+        return null.cast("string"), null.cast("double"), null.cast("double")
+    return zid, lng, lat

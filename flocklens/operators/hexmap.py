@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flocklens.functions import counts
-from flocklens.functions.geometry import HEX_RADIUS, Zone, hex_axial, hex_centre, project
+from flocklens.functions.geometry import (HEX_RADIUS, Zone, hex_axial, hex_centre, project,
+                                          unproject)
 
 
 def project_points(sightings: DataFrame, zones: list[Zone]) -> DataFrame:
@@ -22,6 +23,13 @@ def project_points(sightings: DataFrame, zones: list[Zone]) -> DataFrame:
     return sightings.select("obs_id", zid.alias("zone_id"), x.alias("x"), y.alias("y"))
 
 
+def unproject_pixels(pixels: DataFrame, zones: list[Zone], x: str = "x",
+                     y: str = "y") -> DataFrame:
+    """Longitude and latitude of map pixels (the inverse projection), e.g. clicks."""
+    zid, lng, lat = unproject(F.col(x), F.col(y), zones)
+    return pixels.withColumn("zone_id", zid).withColumn("lng", lng).withColumn("lat", lat)
+
+
 def hex_cells(grid: DataFrame, zones: list[Zone], radius: float = HEX_RADIUS,
               lng: str = "lng_bin", lat: str = "lat_bin") -> DataFrame:
     """Hexagon (q, r) and centre of each projectable grid cell; other columns kept."""

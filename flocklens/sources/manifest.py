@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from flocklens.operators.common import with_global_rank
 
 
+def read_manifest_json(spark, path: str) -> DataFrame:
+    """A manifest file holding one JSON list of URLs, as (position, url) rows.
+
+    Each file is one list; its entries keep their list order as position.
+    The list is split into rows by ``posexplode`` inside Spark.
+    """
+    text = spark.read.option("wholetext", True).text(path)
+    urls = F.from_json(F.col("value"), "array<string>")
+    return text.select(F.posexplode(urls).alias("position", "url")).select(
+        F.col("position").cast("long"), "url")
+
+
 def manifest_entries(manifest: DataFrame) -> DataFrame:
     """One row per listed URL with its month, region and flattened target file name.
 

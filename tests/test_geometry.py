@@ -145,3 +145,21 @@ def test_locate_points_brute_force(spark, odd):
                     break
         code = codes.get(want.zfill(2)) if want else None
         assert got[p["point_id"]] == (want, code), p
+
+
+def test_unproject_round_trip(spark, sf001):
+    from flocklens.functions.geometry import unproject
+
+    zones = load_zones(read_table(spark, sf001, "map_zones"))
+    df = spark.createDataFrame([(-100.0, 40.0), (-120.5, 47.25), (-150.0, 61.0),
+                                (-157.8, 21.3), (10.0, 10.0)], "lng double, lat double")
+    zid, x, y = project(F.col("lng"), F.col("lat"), zones)
+    pix = df.select("lng", "lat", zid.alias("z"), x.alias("x"), y.alias("y"))
+    bz, blng, blat = unproject(F.col("x"), F.col("y"), zones)
+    for r in pix.select("*", bz.alias("bz"), blng.alias("blng"), blat.alias("blat")).collect():
+        if r["z"] is None:
+            assert r["bz"] is None
+            continue
+        assert r["bz"] == r["z"]
+        assert math.isclose(r["blng"], r["lng"], abs_tol=1e-9)
+        assert math.isclose(r["blat"], r["lat"], abs_tol=1e-9)

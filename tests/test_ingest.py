@@ -155,3 +155,14 @@ def test_partitioned_read_prefers_local_copy(spark, odd):
     assert "state_code=US-HE" in plan
     every_month = partitioned_source_read(spark, "HE", None, local_dir=f"{base}/local")
     assert every_month.count() == s.filter("state_code = 'US-HE'").count()
+
+
+def test_read_manifest_json(spark):
+    import json
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{base}/manifest.json", "w") as fh:
+        json.dump(URLS, fh)
+    got = [(r["position"], r["url"]) for r in
+           mf.read_manifest_json(spark, f"{base}/manifest.json").orderBy("position").collect()]
+    assert got == list(enumerate(URLS))
