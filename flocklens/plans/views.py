@@ -11,7 +11,7 @@ from flocklens.operators.common import materialize
 from flocklens.operators.sql import DEFAULT_QUERY, query_sightings
 from flocklens.plans import defaults
 from flocklens.session import publish_dir
-from flocklens.sources.sinks import write_delimited, write_parquet
+from flocklens.sources.sinks import read_delimited, write_delimited, write_parquet
 from flocklens.sources.tables import read_sightings
 
 
@@ -74,9 +74,8 @@ def observation_report(spark: SparkSession, tables_dir: str,
     path = out_dir or publish_dir(spark, "observation_report")
     report = table_view.observation_report(_s(spark, tables_dir))
     write_delimited(report, path)
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').schema(report.schema).csv(path)
-            .fillna("", subset=[c for c in report.columns if c != "obs_id"]))
+    return read_delimited(spark, path, report.schema).fillna(
+        "", subset=[c for c in report.columns if c != "obs_id"])
 
 
 def ad_hoc_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_QUERY) -> DataFrame:

@@ -16,6 +16,14 @@ def write_parquet(df: DataFrame, path: str, order_by: list[str] | None = None,
     return path
 
 
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
+    """Read text written by :func:`write_delimited` back, values unchanged."""
+    return (spark.read.option("header", True).option("sep", sep).option("multiLine", True)
+            .option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .schema(schema).csv(path))
+
+
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
@@ -31,7 +39,13 @@ def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None =
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
-    """Delimited text with a header line, RFC 4180 quoting (quotes doubled)."""
+    """Delimited text with a header line, RFC 4180 quoting (quotes doubled).
+
+    Values are written exactly: Spark's default trimming of leading and
+    trailing white space is switched off.
+    """
     (df.write.mode("overwrite").option("header", True).option("sep", sep)
-     .option("quote", '"').option("escape", '"').option("emptyValue", "").csv(path))
+     .option("quote", '"').option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
