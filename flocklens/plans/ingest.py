@@ -50,21 +50,17 @@ def standardize(sightings: DataFrame) -> DataFrame:
     return out.select(*STANDARD_COLUMNS)
 
 
-def standardize_sightings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          partitions: int | None = None) -> DataFrame:
+def standardize_sightings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the typed table partitioned by obs_month and state_code.
 
-    Rows are range-partitioned on (obs_month, state_code, obs_id) before the
-    write: each task writes a few partition folders, and a busy region-month
-    spreads over several tasks instead of one.  By default there are as many
-    write tasks as input splits, so output files stay near the input split
-    size whatever the data volume.
+    Rows are shuffled on (obs_month, state_code) with a rebalance hint, so
+    each partition folder is written by few tasks, and adaptive execution
+    splits a busy region-month over several tasks and merges small ones,
+    from the shuffle's own statistics in a single pass over the input.
     """
     path = out_dir or publish_dir(spark, "standardize_sightings")
-    raw = read_sightings(spark, tables_dir)
-    n = partitions or raw.rdd.getNumPartitions()
-    table = standardize(raw)
-    (table.repartitionByRange(n, "obs_month", "state_code", "obs_id")
+    table = standardize(read_sightings(spark, tables_dir))
+    (table.hint("rebalance", "obs_month", "state_code")
      .write.mode("overwrite").partitionBy("obs_month", "state_code").parquet(path))
     return spark.read.parquet(path).select(*STANDARD_COLUMNS)
 
