@@ -289,3 +289,33 @@ FROM t
 WHERE (tick::DATE - start_day) / total_days * 100.0 > 2
   AND (tick::DATE - start_day) / total_days * 100.0 < 98
 """
+
+
+def region_top_species(species_state: DataFrame, state: str | None = None) -> DataFrame:
+    """Each region's species ranked by total birds, with each species' share.
+
+    The region panel's counterpart of ``ranked_states``: rank 1 is the
+    region's largest total (ties by species name), ``share`` is the species'
+    total over the region's total.  The window is partitioned by region over
+    aggregated rows, so a partition holds one row per species seen there.
+    """
+    rows = species_state
+    if state is not None:
+        rows = rows.filter(F.col("state") == F.lit(state))
+    w = Window.partitionBy("state")
+    total = F.sum("count").over(w)
+    return rows.select(
+        "state", "species", "count",
+        F.row_number().over(w.orderBy(F.col("count").desc(), F.col("species").asc()))
+        .cast("int").alias("rank"),
+        F.try_divide(F.col("count").cast("double"), total.cast("double")).alias("share"))
+
+
+REGION_TOP_SPECIES_SQL = f"""
+WITH t AS ({SPECIES_STATE_TOTALS_SQL})
+SELECT state, species, count,
+       (row_number() OVER (PARTITION BY state ORDER BY count DESC, encode(species)))::INTEGER AS rank,
+       CASE WHEN sum(count) OVER (PARTITION BY state) = 0 THEN NULL
+            ELSE count::DOUBLE / (sum(count) OVER (PARTITION BY state))::DOUBLE END AS share
+FROM t
+"""

@@ -116,6 +116,11 @@ def ranked_states(spark: SparkSession, tables_dir: str, species: str | None = No
     return rollups.ranked_states(rollups.species_state_totals(_s(spark, tables_dir)), species)
 
 
+def region_top_species(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+    """Species of each region ranked by birds, with their share of the region."""
+    return rollups.region_top_species(rollups.species_state_totals(_s(spark, tables_dir)), state)
+
+
 def seasonal_series(spark: SparkSession, tables_dir: str, species: str | None = None) -> DataFrame:
     """Monthly totals per species with labels and peak."""
     return rollups.seasonal_series(rollups.species_month_totals(_s(spark, tables_dir)), species)

@@ -32,6 +32,8 @@ CASES = {
     "date_extent": (lambda sp, d: rollups.date_extent(_s(sp, d)), rollups.DATE_EXTENT_SQL),
     "ranked_states": (lambda sp, d: rollups.ranked_states(rollups.species_state_totals(_s(sp, d))),
                       rollups.RANKED_STATES_SQL),
+    "region_top_species": (lambda sp, d: rollups.region_top_species(
+        rollups.species_state_totals(_s(sp, d))), rollups.REGION_TOP_SPECIES_SQL),
     "seasonal_series": (lambda sp, d: rollups.seasonal_series(
         rollups.species_month_totals(_s(sp, d))), rollups.SEASONAL_SERIES_SQL),
     "state_month_matrix": (lambda sp, d: rollups.state_month_matrix(
