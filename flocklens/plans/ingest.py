@@ -66,7 +66,7 @@ def standardize_sightings(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def ingest_new_files(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
-                     checkpoint_dir: str | None = None, max_files_per_batch: int = 1) -> DataFrame:
+                     checkpoint_dir: str | None = None, max_files_per_batch: int = 64) -> DataFrame:
     """Stream the sightings files into a partitioned table, then return the table.
 
     The landing folder is the tables folder, restricted to sightings files;
