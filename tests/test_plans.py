@@ -55,3 +55,9 @@ def test_lookup_sides_broadcast(spark, sf001):
                                     read_table(spark, sf001, "region_codes")))
     assert "BroadcastHashJoin" in p2 and "CartesianProduct" not in p2
     assert "BroadcastNestedLoopJoin" not in p2
+
+
+def test_drilldown_pushes_requested_regions(spark, sf001):
+    p = plan(drilldown.drilldown_rows(read_table(spark, sf001, "drill_requests"),
+                                      read_sightings(spark, sf001)))
+    assert "In(state_code" in p
