@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flocklens.functions.geometry import SQRT3, Zone, hex_axial, hex_centre, load_zones, project
+from flocklens.functions.geometry import SQRT3, Zone, hex_axial, load_zones, project
 from flocklens.operators import drilldown, hexmap, regions
 from flocklens.sources.tables import read_table
 

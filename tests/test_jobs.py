@@ -105,3 +105,18 @@ def test_standardize_partitions(spark, odd):
     assert any(d.startswith("obs_month=") for d in os.listdir(out))
     sub = os.listdir(os.path.join(out, sorted(d for d in os.listdir(out) if d.startswith("obs_month="))[0]))
     assert any(d.startswith("state_code=") for d in sub)
+
+
+def test_large_requests_spread_over_files(spark, sf001, monkeypatch):
+    monkeypatch.setattr(drill, "ROWS_PER_FILE", 50)
+    out = _out()
+    drill.drilldown_export(spark, sf001, out_dir=out)
+    per_request = {}
+    for f in glob.glob(f"{out}/requests/request_id=*/part-*.json"):
+        with open(f) as fh:
+            n = sum(1 for _ in fh)
+        if n:
+            key = os.path.basename(os.path.dirname(f))
+            per_request.setdefault(key, []).append(n)
+    biggest = max(per_request.values(), key=sum)
+    assert len(biggest) >= 2 and max(biggest) < sum(biggest)
