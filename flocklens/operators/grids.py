@@ -149,16 +149,15 @@ MONTH_GRID_SLICE_SQL = f"SELECT * FROM ({MONTHLY_DENSITY_GRID_SQL}) WHERE month
 _TOP_SPECIES_SQL = """(SELECT common_name FROM sightings WHERE common_name IS NOT NULL AND common_name <> ''
   GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 SPECIES_FOOTPRINT_SQL = f"""
-WITH v AS (SELECT * FROM sightings
-           WHERE longitude IS NOT NULL AND latitude IS NOT NULL
-             AND NOT isnan(longitude) AND NOT isnan(latitude) AND longitude <> 0 AND latitude <> 0),
-     p AS (SELECT min(obs_id) AS pid FROM v WHERE common_name = {_TOP_SPECIES_SQL})
 SELECT floor(latitude / 0.5::DOUBLE) * 0.5::DOUBLE + 0.25::DOUBLE AS lat_bin,
        floor(longitude / 0.5::DOUBLE) * 0.5::DOUBLE + 0.25::DOUBLE AS lng_bin,
        sum({counts.sql(counts.SQL_WEIGHT, 'observation_count')})::DOUBLE AS count,
        count(*)::BIGINT AS reports,
        (sum({counts.sql(counts.SQL_WEIGHT, 'observation_count')}) / count(*))::DOUBLE AS avg_flock,
-       coalesce(bool_or(obs_id = (SELECT pid FROM p)), false) AS is_primary
-FROM v WHERE common_name = {_TOP_SPECIES_SQL}
+       false AS is_primary
+FROM sightings
+WHERE longitude IS NOT NULL AND latitude IS NOT NULL
+  AND NOT isnan(longitude) AND NOT isnan(latitude) AND longitude <> 0 AND latitude <> 0
+  AND common_name = {_TOP_SPECIES_SQL}
 GROUP BY floor(latitude / 0.5::DOUBLE), floor(longitude / 0.5::DOUBLE)
 """

@@ -100,12 +100,12 @@ def species_footprint(spark: SparkSession, tables_dir: str, species=None,
                       primary_id=None) -> DataFrame:
     """One species' abundance grid with the chosen report's cell flagged.
 
-    Defaults: the most reported species and its smallest mappable obs_id.
+    Default species: the most reported one.  Without ``primary_id`` no cell
+    is flagged.
     """
     s = read_sightings(spark, tables_dir)
     name = species if species is not None else defaults.top_species(s)
-    pid = primary_id if primary_id is not None else defaults.first_report(s, name)
-    return grids.species_footprint(s, name, pid)
+    return grids.species_footprint(s, name, primary_id)
 
 
 def region_bounds(spark: SparkSession, tables_dir: str, pad: float = 0.1) -> DataFrame:

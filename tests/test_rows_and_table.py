@@ -123,3 +123,13 @@ def test_records_keep_raw_count(golden):
     assert recs.columns[:3] == ["obs_id", "common_name", "observation_count"]
     assert recs.filter("obs_id = 6").first()["observation_count"] == "many"
     assert recs.filter("age is not null or sex is not null").count() == 0
+
+
+def test_species_footprint_flags_primary_cell(golden):
+    got = {(round(r["lng_bin"], 2), round(r["lat_bin"], 2)): r["is_primary"]
+           for r in grids.species_footprint(golden, "American Robin", 1).collect()}
+    assert got == {(-73.75, 40.75): True}
+    none = grids.species_footprint(golden, "American Robin").filter("is_primary").count()
+    assert none == 0
+    hidden = grids.species_footprint(golden, "Cooper's Hawk", 5).filter("is_primary").count()
+    assert hidden == 0
