@@ -113,3 +113,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sighting fact table, raw column names, explicit types."""
     return read_table(spark, tables_dir, "sightings")
+
+
+def _table_name(column: str) -> str:
+    """Export column name to table name: 'COMMON NAME' -> common_name, obsMonth -> obs_month."""
+    if column == "obsMonth":
+        return "obs_month"
+    return column.strip().lower().replace(" ", "_")
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The portal's raw export (one or many Parquet files, a glob allowed) as sightings.
+
+    Column names are mapped to the table's names (upper case with spaces to
+    lower case with underscores) and cast to the sightings types; a column
+    the export lacks (such as ``obs_id`` or ``last_edited_date``) is null.
+    Files are read as one table, duplicates kept.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(path)
+    by_name = {_table_name(c): c for c in raw.columns}
+    cols = []
+    for field in SIGHTINGS_SCHEMA.fields:
+        src = by_name.get(field.name)
+        col = F.col(f"`{src}`") if src is not None else F.lit(None)
+        cols.append(col.cast(field.dataType).alias(field.name))
+    return raw.select(*cols)

@@ -166,3 +166,21 @@ def test_read_manifest_json(spark):
     got = [(r["position"], r["url"]) for r in
            mf.read_manifest_json(spark, f"{base}/manifest.json").orderBy("position").collect()]
     assert got == list(enumerate(URLS))
+
+
+def test_read_export_with_portal_names(spark, golden):
+    from flocklens.sources.tables import read_export
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up export rows: the golden sightings under the portal's column names.
+    renamed = golden.drop("obs_id", "last_edited_date").select(
+        *[F.col(c).alias("obsMonth" if c == "obs_month" else c.upper().replace("_", " "))
+          for c in golden.columns if c not in ("obs_id", "last_edited_date")])
+    renamed.write.parquet(f"{base}/month-5-US-NY-p0.parquet")
+    got = read_export(spark, f"{base}/month-*.parquet")
+    assert got.schema == SIGHTINGS_SCHEMA
+    assert got.count() == golden.count()
+    assert got.filter("obs_id is null").count() == golden.count()
+    want = golden.drop("obs_id", "last_edited_date").orderBy("common_name", "observation_count")
+    have = got.drop("obs_id", "last_edited_date").orderBy("common_name", "observation_count")
+    assert have.collect() == want.collect()
