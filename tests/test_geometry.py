@@ -163,3 +163,21 @@ def test_unproject_round_trip(spark, sf001):
         assert r["bz"] == r["z"]
         assert math.isclose(r["blng"], r["lng"], abs_tol=1e-9)
         assert math.isclose(r["blat"], r["lat"], abs_tol=1e-9)
+
+
+def test_postal_codes_and_county_prefixes(spark):
+    regs = spark.createDataFrame(
+        [("6", "Six", 0, []), ("36", "Thirty-six", 1, []), ("11", "Eleven", 2, []),
+         ("72", "Seventy-two", 3, []), ("123", "Long id", 4, [])],
+        "region_id string, name string, ordinal int, "
+        "polygons array<array<array<struct<lng double, lat double>>>>")
+    codes = spark.createDataFrame([("06", "CA"), ("36", "NY"), ("11", "DC"), ("123", "LI")],
+                                  "fips string, postal_code string")
+    got = {r["region_id"]: r["postal_code"] for r in regions.postal_codes(regs, codes).collect()}
+    assert got == {"6": "CA", "36": "NY", "11": "DC", "72": None, "123": "LI"}
+    counties = spark.createDataFrame([("6037", "A", "x"), ("36061", "B", "x"), ("60010", "C", "x"),
+                                      ("123456", "D", "x")],
+                                     "county_id string, name string, region_name string")
+    pairs = {(r["region_id"], r["county_id"]) for r in
+             regions.counties_of_state(regs, counties).collect()}
+    assert pairs == {("6", "6037"), ("36", "36061"), ("123", "123456")}
