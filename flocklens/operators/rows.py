@@ -103,15 +103,17 @@ def species_search(sightings: DataFrame, text: str = "") -> DataFrame:
 def flag_selection(sightings: DataFrame, obs_id) -> DataFrame:
     """Flag the chosen report (``is_primary``) and the other reports of its species.
 
-    The chosen id's names are a handful of rows (one per edit of that
-    report); they are broadcast behind a size check and matched null-safely.
+    The chosen id's distinct names are a handful of rows (one per edited
+    name of that report); they are written once, broadcast behind a size
+    check and matched null-safely, so the sightings are scanned once to find
+    them and once to flag.
     """
-    from flocklens.operators.common import checked_broadcast
+    from flocklens.operators.common import checked_broadcast, materialize
 
     pid = obs_id if isinstance(obs_id, Column) else F.lit(obs_id).cast("long")
-    names = (sightings.filter(F.col("obs_id") == pid)
-             .select(F.col("common_name").alias("_sel_name")).distinct()
-             .withColumn("_hit", F.lit(True)))
+    names = materialize(sightings.filter(F.col("obs_id") == pid)
+                        .select(F.col("common_name").alias("_sel_name")).distinct()
+                        .withColumn("_hit", F.lit(True)))
     flagged = sightings.join(checked_broadcast(names),
                              F.col("common_name").eqNullSafe(F.col("_sel_name")), "left")
     is_primary = F.coalesce(F.col("obs_id") == pid, F.lit(False))
