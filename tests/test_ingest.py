@@ -184,3 +184,23 @@ def test_read_export_with_portal_names(spark, golden):
     want = golden.drop("obs_id", "last_edited_date").orderBy("common_name", "observation_count")
     have = got.drop("obs_id", "last_edited_date").orderBy("common_name", "observation_count")
     assert have.collect() == want.collect()
+
+
+def test_streaming_ingest_stopped_midway_then_resumed(spark, odd):
+    s = read_sightings(spark, odd)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"
+    os.makedirs(landing)
+    total = 0
+    for i, cond in enumerate(["obs_month <= 3", "obs_month between 4 and 6",
+                              "obs_month between 7 and 9", "obs_month >= 10"]):
+        total += _landing_file(spark, s, landing, f"part{i}.parquet", cond)
+    # Stop the first run after a fraction of a second, wherever it is.
+    ingest_new_files(spark, landing, target, ckpt, max_files_per_batch=1, timeout_s=0.5)
+    ingest_new_files(spark, landing, target, ckpt, max_files_per_batch=1)
+    table = ingested_table(spark, target)
+    assert table.count() == total == s.count()
+    diff = table.groupBy("obs_id", "count_raw", "last_edited").count().exceptAll(
+        s.groupBy("obs_id", F.col("observation_count").alias("count_raw"),
+                  F.col("last_edited_date").alias("last_edited")).count())
+    assert diff.count() == 0
