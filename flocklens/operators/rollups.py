@@ -319,3 +319,33 @@ SELECT state, species, count,
             ELSE count::DOUBLE / (sum(count) OVER (PARTITION BY state))::DOUBLE END AS share
 FROM t
 """
+
+
+def species_region_seasonality(sightings: DataFrame) -> DataFrame:
+    """Birds per (species, region, month of year), with the species' regional peak.
+
+    The seasonal line chart narrowed to one region.  Rows need a name, a
+    region and a date; months without reports get no row.  One keyed
+    aggregation (partial on the map side), then a window per (species,
+    region) over at most twelve rows.
+    """
+    name, state, date = F.col("common_name"), F.col("state"), F.col("observation_date")
+    totals = (sightings.filter(name.isNotNull() & state.isNotNull() & date.isNotNull())
+              .groupBy(name.alias("species"), "state", F.month(date).cast("int").alias("month"))
+              .agg(_total().alias("observation_count")))
+    return totals.select(
+        "species", "state", "month", "observation_count",
+        F.max("observation_count").over(Window.partitionBy("species", "state")).alias("peak"))
+
+
+SPECIES_REGION_SEASONALITY_SQL = f"""
+WITH t AS (
+  SELECT common_name AS species, state, month(observation_date)::INTEGER AS month,
+         sum({_CI})::BIGINT AS observation_count
+  FROM sightings
+  WHERE common_name IS NOT NULL AND state IS NOT NULL AND observation_date IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT species, state, month, observation_count,
+       max(observation_count) OVER (PARTITION BY species, state) AS peak
+FROM t
+"""

@@ -121,6 +121,11 @@ def region_top_species(spark: SparkSession, tables_dir: str, state: str | None =
     return rollups.region_top_species(rollups.species_state_totals(_s(spark, tables_dir)), state)
 
 
+def species_region_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly birds per species within each region, with the regional peak."""
+    return rollups.species_region_seasonality(_s(spark, tables_dir))
+
+
 def seasonal_series(spark: SparkSession, tables_dir: str, species: str | None = None) -> DataFrame:
     """Monthly totals per species with labels and peak."""
     return rollups.seasonal_series(rollups.species_month_totals(_s(spark, tables_dir)), species)

@@ -34,6 +34,8 @@ CASES = {
                       rollups.RANKED_STATES_SQL),
     "region_top_species": (lambda sp, d: rollups.region_top_species(
         rollups.species_state_totals(_s(sp, d))), rollups.REGION_TOP_SPECIES_SQL),
+    "species_region_seasonality": (lambda sp, d: rollups.species_region_seasonality(_s(sp, d)),
+                                   rollups.SPECIES_REGION_SEASONALITY_SQL),
     "seasonal_series": (lambda sp, d: rollups.seasonal_series(
         rollups.species_month_totals(_s(sp, d))), rollups.SEASONAL_SERIES_SQL),
     "state_month_matrix": (lambda sp, d: rollups.state_month_matrix(
