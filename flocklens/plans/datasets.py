@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.operators import grids, rollups, rows
+from flocklens.operators.common import materialize
 from flocklens.operators.sampling import SEED, uniform_sample
 from flocklens.session import publish_dir
 from flocklens.sources.sinks import write_parquet
@@ -102,7 +103,8 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str, out_dir: str | None
         grids.monthly_density_grid(s), f"{root}/monthly_density_grid",
         order_by=["month", "lat_bin", "lng_bin"])
 
-    totals = _totals_in_one_pass(s)
+    # Aggregated rows only, written once; the three published totals read it.
+    totals = materialize(_totals_in_one_pass(s))
     for name, keys in (("species_state_totals", ["species", "state"]),
                        ("species_month_totals", ["species", "month"]),
                        ("state_month_totals", ["state", "month"])):
