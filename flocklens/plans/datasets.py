@@ -98,10 +98,10 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str, out_dir: str | None
     s = read_sightings(spark, tables_dir)
     paths = {}
 
-    paths["density_grid"] = write_parquet(grids.density_grid(s), f"{root}/density_grid")
+    density, monthly = _grids_in_one_pass(s)
+    paths["density_grid"] = write_parquet(density, f"{root}/density_grid")
     paths["monthly_density_grid"] = write_parquet(
-        grids.monthly_density_grid(s), f"{root}/monthly_density_grid",
-        order_by=["month", "lat_bin", "lng_bin"])
+        monthly, f"{root}/monthly_density_grid", order_by=["month", "lat_bin", "lng_bin"])
 
     # Aggregated rows only, written once; the three published totals read it.
     totals = materialize(_totals_in_one_pass(s))
@@ -125,6 +125,34 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str, out_dir: str | None
     return summary
 
 
+def _grids_in_one_pass(s: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The overall and the monthly 0.1-degree grids from one scan.
+
+    Cells are aggregated by (cell, month of the date, null when undated)
+    into report counts and flock sums, written once; the monthly grid drops
+    the undated group and the overall grid sums the months.  Means are sums
+    over counts, as in the direct aggregation.
+    """
+    from flocklens.functions import counts
+
+    lng, lat = F.col("longitude"), F.col("latitude")
+    size = grids.DENSITY_CELL
+    cells = materialize(
+        s.filter(grids.finite(lng) & grids.finite(lat))
+        .groupBy(F.floor(lng / F.lit(size)).alias("_x"), F.floor(lat / F.lit(size)).alias("_y"),
+                 F.month("observation_date").cast("int").alias("month"))
+        .agg(F.count(F.lit(1)).alias("count"),
+             F.sum(counts.count_double("observation_count")).alias("_flock")))
+    centre = [(F.col("_x") * F.lit(size) + F.lit(size / 2)).alias("lng_bin"),
+              (F.col("_y") * F.lit(size) + F.lit(size / 2)).alias("lat_bin")]
+    monthly = cells.filter(F.col("month").isNotNull()).select(
+        *centre, "month", "count", (F.col("_flock") / F.col("count")).alias("avg_flock"))
+    overall = cells.groupBy("_x", "_y").agg(F.sum("count").alias("count"),
+                                            F.sum("_flock").alias("_flock"))
+    density = overall.select(*centre, "count", (F.col("_flock") / F.col("count")).alias("avg_flock"))
+    return density, monthly
+
+
 def _totals_in_one_pass(s: DataFrame) -> DataFrame:
     """Species-state, species-month and state-month totals from one aggregation.
 

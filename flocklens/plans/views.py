@@ -176,11 +176,12 @@ def period_overview(spark: SparkSession, tables_dir: str, date=None, grain: str
     d = date or defaults.busiest_day(s)
     if grain not in ("month", "day"):
         raise ValueError("grain must be 'month' or 'day'")
-    raw = _period_raw(s, d, grain)
+    # The period's rows are a slice of the table: written once, read three times.
+    raw = materialize(_period_raw(s, d, grain))
     root = out_dir or publish_dir(spark, "period_overview")
     parts = {
         "abundance_grid": grids.abundance_grid(raw),
-        "species_state_bars": rollups.period_species_state_totals(s, d, grain),
+        "species_state_bars": rollups.period_species_state_totals(raw, d, grain),
         "browse_table": table_view.browse_table(raw),
     }
     return _publish_parts(spark, root, parts)
@@ -210,10 +211,12 @@ def species_highlight(spark: SparkSession, tables_dir: str, species: str | None
     name = species if species is not None else defaults.top_species(s)
     pid = primary_id if primary_id is not None else defaults.first_report(s, name)
     root = out_dir or publish_dir(spark, "species_highlight")
+    # The species' rows, written once, feed its footprint, regions and curve.
+    picked = materialize(s.filter(F.col("common_name") == F.lit(name)))
     parts = {
-        "footprint": grids.species_footprint(s, name, pid),
-        "ranked_states": rollups.ranked_states(rollups.species_state_totals(s), name),
-        "seasonal_series": rollups.seasonal_series(rollups.species_month_totals(s), name),
+        "footprint": grids.species_footprint(picked, name, pid),
+        "ranked_states": rollups.ranked_states(rollups.species_state_totals(picked), name),
+        "seasonal_series": rollups.seasonal_series(rollups.species_month_totals(picked), name),
         "flagged_rows": rows.flag_selection(s, pid),
     }
     return _publish_parts(spark, root, parts)

@@ -34,6 +34,8 @@ def test_dashboard_datasets_match_single_jobs(spark, odd):
     frames_equal(spark.read.parquet(f"{out}/state_month_totals"),
                  rollups.state_month_totals(s).toPandas())
     frames_equal(spark.read.parquet(f"{out}/density_grid"), grids.density_grid(s).toPandas())
+    frames_equal(spark.read.parquet(f"{out}/monthly_density_grid"),
+                 grids.monthly_density_grid(s).toPandas())
     assert summary["overview_sample"]["rows"] == 500
 
 
