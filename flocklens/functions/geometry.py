@@ -144,29 +144,6 @@ def _crosses(a: Column, b: Column, px: Column, py: Column) -> Column:
     return F.coalesce(spans & (x_at > px), F.lit(False))
 
 
-def in_ring(ring: Column, px: Column, py: Column) -> Column:
-    """Even-odd test of a closed ring (array of lng/lat structs)."""
-    idx = F.sequence(F.lit(0), F.size(ring) - 2)
-    return F.when(
-        F.size(ring) >= 2,
-        F.aggregate(idx, F.lit(False),
-                    lambda acc, i: acc != _crosses(ring[i], ring[i + 1], px, py)),
-    ).otherwise(F.lit(False))
-
-
-def in_polygon(polygon: Column, px: Column, py: Column) -> Column:
-    """Inside the first ring and in none of the others (holes)."""
-    holes = F.slice(polygon, 2, F.greatest(F.size(polygon) - 1, F.lit(1)))
-    in_hole = F.when(F.size(polygon) > 1,
-                     F.exists(holes, lambda h: in_ring(h, px, py))).otherwise(F.lit(False))
-    return in_ring(polygon[0], px, py) & ~in_hole
-
-
-def in_region(polygons: Column, px: Column, py: Column) -> Column:
-    """Inside any polygon of a (multi)polygon region."""
-    return F.exists(polygons, lambda p: in_polygon(p, px, py))
-
-
 def _albers_inverse(px: Column, py: Column, z: Zone) -> tuple[Column, Column]:
     big_x = (px - F.lit(z.offset_x)) / F.lit(z.scale)
     big_y = (F.lit(z.offset_y) - py) / F.lit(z.scale)
@@ -202,3 +179,27 @@ def unproject(x: Column, y: Column, zones: list[Zone]) -> tuple[Column, Column,
         null = F.lit(None)
         return null.cast("string"), null.cast("double"), null.cast("double")
     return zid, lng, lat
+
+
+def edge_crosses(e: Column, px: Column, py: Column) -> Column:
+    """An edge struct (ax, ay, bx, by) crosses the ray toward larger lng from (px, py)."""
+    return _crosses(F.struct(e["ax"].alias("lng"), e["ay"].alias("lat")),
+                    F.struct(e["bx"].alias("lng"), e["by"].alias("lat")), px, py)
+
+
+def inside_from_crossings(crossings: Column) -> Column:
+    """Even-odd containment from the (poly, ring) tags of the edges a ray crosses.
+
+    A polygon holds the point when its outer ring (ring 0) is crossed an odd
+    number of times and none of its holes is; the region holds it when any
+    polygon does.  Only crossed edges are listed, so the arrays are tiny.
+    """
+    def odd(poly, ring):
+        return F.size(F.filter(crossings, lambda d: (d["poly"] == poly) & (d["ring"] == ring))) % 2 == 1
+
+    def polygon_holds(c):
+        hole_odd = F.exists(crossings, lambda h: (h["poly"] == c["poly"]) & (h["ring"] > 0)
+                            & odd(h["poly"], h["ring"]))
+        return (c["ring"] == 0) & odd(c["poly"], F.lit(0)) & ~hole_odd
+
+    return F.coalesce(F.exists(crossings, polygon_holds), F.lit(False))

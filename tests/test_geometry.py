@@ -181,3 +181,30 @@ def test_postal_codes_and_county_prefixes(spark):
     pairs = {(r["region_id"], r["county_id"]) for r in
              regions.counties_of_state(regs, counties).collect()}
     assert pairs == {("6", "6037"), ("36", "36061"), ("123", "123456")}
+
+
+def test_region_density_and_cells_brute_force(spark, odd):
+    from flocklens.operators import grids
+    from flocklens.sources.tables import read_sightings
+
+    regs = read_table(spark, odd, "regions")
+    grid = grids.density_grid(read_sightings(spark, odd))
+    cells = grid.collect()
+    reg_rows = sorted(regs.collect(), key=lambda r: r["ordinal"])
+    want = {}
+    for c in cells:
+        for reg in reg_rows:
+            if _py_inside(reg["polygons"], c["lng_bin"], c["lat_bin"]):
+                n, cnt, fsum = want.get(reg["region_id"], (0, 0, 0.0))
+                want[reg["region_id"]] = (n + 1, cnt + c["count"], fsum + c["avg_flock"] * c["count"])
+                break
+    got = {r["region_id"]: r for r in regions.region_density(grid, regs).collect()}
+    assert set(got) == set(want)
+    for rid, (n, cnt, fsum) in want.items():
+        assert (got[rid]["cells"], got[rid]["count"]) == (n, cnt)
+        assert math.isclose(got[rid]["avg_flock"], fsum / cnt, rel_tol=1e-9)
+    rid = reg_rows[0]["region_id"]
+    inside = {(r["lng_bin"], r["lat_bin"]) for r in regions.cells_in_region(grid, regs, rid).collect()}
+    expect = {(c["lng_bin"], c["lat_bin"]) for c in cells
+              if _py_inside(reg_rows[0]["polygons"], c["lng_bin"], c["lat_bin"])}
+    assert inside == expect and inside
