@@ -58,6 +58,7 @@ def test_drilldown_export_files(spark, odd):
     out = _out()
     rows = drill.drilldown_export(spark, odd, out_dir=out)
     assert rows.columns == drill.EXPORT_COLUMNS
+    frames_equal(drill.read_export_json(spark, out), rows.toPandas())
     folders = [d for d in os.listdir(f"{out}/requests") if d.startswith("request_id=")]
     assert folders
     line = None
