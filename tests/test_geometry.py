@@ -208,3 +208,12 @@ def test_region_density_and_cells_brute_force(spark, odd):
     expect = {(c["lng_bin"], c["lat_bin"]) for c in cells
               if _py_inside(reg_rows[0]["polygons"], c["lng_bin"], c["lat_bin"])}
     assert inside == expect and inside
+
+
+def test_unproject_pixels_operator(spark, sf001):
+    zones = load_zones(read_table(spark, sf001, "map_zones"))
+    pts = spark.createDataFrame([(1, -100.0, 40.0)], "obs_id long, longitude double, latitude double")
+    pix = hexmap.project_points(pts, zones)
+    back = hexmap.unproject_pixels(pix, zones).first()
+    assert back["zone_id"] == "lower48"
+    assert math.isclose(back["lng"], -100.0, abs_tol=1e-9) and math.isclose(back["lat"], 40.0, abs_tol=1e-9)
