@@ -90,32 +90,44 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str, out_dir: str | None
                        sample_rows: int = OVERVIEW_ROWS) -> DataFrame:
     """Rebuild and publish all seven page-load datasets in one run.
 
-    Each dataset's scan reads only its own columns from the Parquet export,
-    and the three totals share one grouping-sets pass instead of three
-    scans.  Returns one row per dataset: name, path, rows.
+    The two grids share one pass over the cells and the three totals one
+    grouping-sets pass, each written once; the seven publishes are then
+    independent and are submitted together.  Returns one row per dataset:
+    name, path, rows.
     """
     root = out_dir or publish_dir(spark, "dashboard_datasets")
     s = read_sightings(spark, tables_dir)
-    paths = {}
-
     density, monthly = _grids_in_one_pass(s)
-    paths["density_grid"] = write_parquet(density, f"{root}/density_grid")
-    paths["monthly_density_grid"] = write_parquet(
-        monthly, f"{root}/monthly_density_grid", order_by=["month", "lat_bin", "lng_bin"])
-
     # Aggregated rows only, written once; the three published totals read it.
     totals = materialize(_totals_in_one_pass(s))
-    for name, keys in (("species_state_totals", ["species", "state"]),
-                       ("species_month_totals", ["species", "month"]),
-                       ("state_month_totals", ["state", "month"])):
-        part = totals.filter(F.col("_set") == name).select(*keys, F.col("_total").alias(
+
+    def total_part(name, keys):
+        return totals.filter(F.col("_set") == name).select(*keys, F.col("_total").alias(
             "count" if name == "species_state_totals" else "observation_count"))
-        paths[name] = write_parquet(part, f"{root}/{name}", order_by=keys)
 
-    paths["species_list"] = write_parquet(rollups.species_list(s), f"{root}/species_list",
-                                          order_by=["species"])
-    paths["overview_sample"] = write_parquet(
-        rows.observation_records(uniform_sample(s, sample_rows)), f"{root}/overview_sample")
+    # Independent publishes, each with its data and sort order.
+    jobs = {
+        "density_grid": (lambda: density, None),
+        "monthly_density_grid": (lambda: monthly, ["month", "lat_bin", "lng_bin"]),
+        "species_state_totals": (lambda: total_part("species_state_totals", ["species", "state"]),
+                                 ["species", "state"]),
+        "species_month_totals": (lambda: total_part("species_month_totals", ["species", "month"]),
+                                 ["species", "month"]),
+        "state_month_totals": (lambda: total_part("state_month_totals", ["state", "month"]),
+                               ["state", "month"]),
+        "species_list": (lambda: rollups.species_list(s), ["species"]),
+        "overview_sample": (lambda: rows.observation_records(uniform_sample(s, sample_rows)), None),
+    }
+
+    def publish(name):
+        build, order = jobs[name]
+        return name, write_parquet(build(), f"{root}/{name}", order_by=order)
+
+    # Submitted together so small jobs share the cluster instead of queueing.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = dict(pool.map(publish, list(jobs)))
 
     summary = None
     for name, path in paths.items():
