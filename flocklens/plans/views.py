@@ -223,10 +223,17 @@ def species_highlight(spark: SparkSession, tables_dir: str, species: str | None
 
 
 def _publish_parts(spark: SparkSession, root: str, parts: dict) -> DataFrame:
+    """Write independent parts together and summarise them: dataset, path, rows."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def publish(name):
+        return name, write_parquet(parts[name], f"{root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = dict(pool.map(publish, list(parts)))
     summary = None
-    for name, df in parts.items():
-        path = write_parquet(df, f"{root}/{name}")
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows")
+    for name in parts:
+        part = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("dataset"), F.lit(paths[name]).alias("path"), "rows")
         summary = part if summary is None else summary.unionByName(part)
     return summary
