@@ -21,7 +21,7 @@ BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 _ENCODERS: dict[tuple[str, int], "Encoder"] = {}
 
 
-def encoder(path: str, cache_entries: int = 1_000_000) -> "Encoder":
+def encoder(path: str, cache_entries: int = 300_000) -> "Encoder":
     """This process's encoder for a tokenizer file, loaded on first use."""
     key = (path, cache_entries)
     if key not in _ENCODERS:

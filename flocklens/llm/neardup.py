@@ -27,9 +27,9 @@ NGRAM_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999  # share of pairs at the threshold that banding proposes
 MAX_HASHES = 144
-CHUNK_CLASSES = 2048
-CHUNK_BYTES = 16 << 20
-WORD_CACHE = 500_000
+CHUNK_CLASSES = 768
+CHUNK_BYTES = 8 << 20
+WORD_CACHE = 200_000
 
 _SETS = "doc_id long, n_grams long, set_key binary, bands array<long>, grams binary"
 _SETS_ARROW = pa.schema([("doc_id", pa.int64()), ("n_grams", pa.int64()), ("set_key", pa.binary()),

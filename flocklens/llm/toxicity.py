@@ -32,7 +32,7 @@ MIN_Z = 4.0
 MIN_LOG_ODDS = 3.0
 MAX_LABELS = 50_000  # labelled documents used for fitting, picked by a hash of their id
 REJECT_FROM = 0.7
-WORD_CACHE = 500_000
+WORD_CACHE = 200_000
 
 _SEGMENT = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 _SEGMENT_TYPE = T.ArrayType(T.StructType([
