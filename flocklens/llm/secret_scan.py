@@ -42,10 +42,10 @@ RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", 1, 6,
          ("password", "passwd", "secret", "token", "apikey", "api_key")),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20, ("akia",)),
-    Rule("hex", r"[0-9a-f]+", 0, 24, ()),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20, ("akia",)),
+    Rule("hex", r"[0-9a-f]{24,}", 0, 24, ()),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, ("private key-----",)),
-    Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40,
+    Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40,
          ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
 )
 BASE_KINDS = ("assign", "access", "hex")
@@ -62,10 +62,9 @@ def trigram_query(rule: Rule) -> list[set[str]]:
 
 def posting_lists(docs: DataFrame, wanted: set[str]) -> DataFrame:
     """(trigram, doc_id) for the wanted trigrams, ignoring the case of A-Z."""
-    text = F.lower(F.coalesce(F.col("text"), F.lit("")))
-    listed = F.array(*(F.lit(t) for t in sorted(wanted)))
-    return docs.select("doc_id", F.explode(F.filter(listed, lambda t: F.contains(text, t)))
-                       .alias("trigram")).distinct()
+    lower = docs.select("doc_id", F.lower("text").alias("lower"))
+    held = F.array(*(F.when(F.contains(F.col("lower"), F.lit(t)), F.lit(t)) for t in sorted(wanted)))
+    return lower.select("doc_id", F.explode(F.array_compact(held)).alias("trigram")).distinct()
 
 
 def candidates(postings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -128,7 +127,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     wanted = set().union(*(g for r in indexed for g in trigram_query(r)))
     found = materialize(candidates(posting_lists(docs, wanted), indexed)
                         .select(F.col("doc_id").alias("candidate"), "kinds"))
-    text = F.translate(F.coalesce(F.col("text"), F.lit("")), "\x01\x02", "\x03\x03")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    for mark in "\x01\x02":
+        text = F.replace(text, F.lit(mark), F.lit("\x03"))
     texts = (docs.join(found, docs["doc_id"].eqNullSafe(found["candidate"]), "left")
              .select("doc_id", "kinds", text.alias("text")))
     no_pieces = F.array().cast("array<string>")
