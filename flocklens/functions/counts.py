@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction, optional exponent; nothing else.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # Enough integer digits for any 32-bit value, and enough fraction digits
 # that rounding half away from zero sees the digits that decide it.
@@ -40,8 +40,9 @@ def is_number(raw) -> Column:
 
 
 def number_value(raw) -> Column:
-    """The number as a double, null when the text is not a number."""
-    return F.when(is_number(raw), F.trim(_col(raw)).try_cast("double"))
+    """The number as a double, null when the text is not a number or too large for one."""
+    value = F.trim(_col(raw)).try_cast("double")
+    return F.when(is_number(raw) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def count_int(raw) -> Column:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 # Zone precedence when a point lies in several boxes: the contiguous map
 # first, then the northern inset, then the island inset.
 ZONE_ORDER = ("lower48", "north", "islands")
-MAX_ZONES = 64
 HEX_RADIUS = 7.0
 SQRT3 = math.sqrt(3.0)
 
@@ -52,14 +51,12 @@ class Zone:
         return math.sqrt(self.c - 2 * self.n * math.sin(math.radians(self.origin_lat))) / self.n
 
 
-def load_zones(map_zones: DataFrame, order=ZONE_ORDER, max_zones: int = MAX_ZONES) -> list[Zone]:
-    """Read the zone table (at most ``max_zones`` rows) in precedence order.
+def load_zones(map_zones: DataFrame, order=ZONE_ORDER) -> list[Zone]:
+    """Read the zone table, a map's configuration, in precedence order.
 
     Zones named in ``order`` come first in that order, the rest by id.
     """
-    rows = map_zones.limit(max_zones + 1).collect()
-    if len(rows) > max_zones:
-        raise ValueError(f"more than {max_zones} projection zones")
+    rows = map_zones.collect()
     zones = [Zone(**{k: (r[k] if k == "zone_id" else float(r[k])) for k in Zone.__annotations__})
              for r in rows]
     rank = {z: i for i, z in enumerate(order)}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TINY = 2.0 ** -15   # below this, |x| * 10^4 < 0.5 and the value rounds to zero
-_HUGE = 2.0 ** 47    # above this, fall back to Java formatting
+_HUGE = 2.0 ** 47    # from here on, fractions are multiples of 2^-5, so fraction * 10^4 is exact
+_WHOLE = 2.0 ** 53   # from here on, every double is a whole number
 
 
 def with_fixed4(df: DataFrame, source: str, target: str) -> DataFrame:
@@ -46,6 +47,9 @@ def with_fixed4(df: DataFrame, source: str, target: str) -> DataFrame:
             .when(F.isnan(x), F.lit("NaN"))
             .when(x == F.lit(float("inf")), F.lit("Infinity"))
             .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
-            .when(F.abs(x) >= F.lit(_HUGE), F.format_string("%.4f", x))
+            .when(F.abs(x) >= F.lit(_WHOLE), F.format_string("%.4f", x))
+            .when(F.abs(x) >= F.lit(_HUGE), F.concat(
+                sign, F.floor(F.abs(x)).cast("string"), F.lit("."), F.lpad(
+                    F.floor((F.abs(x) - F.floor(F.abs(x))) * 10000 + 0.5).cast("string"), 4, "0")))
             .otherwise(F.concat(sign, body)))
     return out.withColumn(target, text).drop(*tmp)

@@ -7,32 +7,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped to every task by broadcast.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count runs as one small job before the join is planned.  Above the
-    limit the frame is returned unmarked and the planner falls back to a
-    shuffled join (with adaptive skew splitting).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank",
                      start: int = 1) -> DataFrame:
     """Number all rows by ``order`` without gathering them in one task.
 
-    Rows are range-partitioned on the order keys and numbered inside each
-    partition; a per-partition row count (one row per partition) gives each
-    partition its offset.  Equal keys may take either of their numbers.
+    Rows are range-partitioned on the order keys and written with the number of
+    their partition; ranks and per-partition offsets (one row per partition)
+    both come from that copy, so they always agree.  Equal keys may take either
+    of their numbers.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (df.repartitionByRange(int(parts), *order)
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = materialize(df.repartitionByRange(int(parts), *order)
+                         .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

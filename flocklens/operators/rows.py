@@ -108,13 +108,13 @@ def flag_selection(sightings: DataFrame, obs_id) -> DataFrame:
     check and matched null-safely, so the sightings are scanned once to find
     them and once to flag.
     """
-    from flocklens.operators.common import checked_broadcast, materialize
+    from flocklens.operators.common import materialize
 
     pid = obs_id if isinstance(obs_id, Column) else F.lit(obs_id).cast("long")
     names = materialize(sightings.filter(F.col("obs_id") == pid)
                         .select(F.col("common_name").alias("_sel_name")).distinct()
                         .withColumn("_hit", F.lit(True)))
-    flagged = sightings.join(checked_broadcast(names),
+    flagged = sightings.join(names,
                              F.col("common_name").eqNullSafe(F.col("_sel_name")), "left")
     is_primary = F.coalesce(F.col("obs_id") == pid, F.lit(False))
     return flagged.select(

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.functions import counts
+from flocklens.operators.sampling import uniform_sample
 from flocklens.plans import defaults
 from flocklens.session import publish_dir
 from flocklens.sources import manifest as mf
 from flocklens.sources.partitioned import partitioned_source_read as _partitioned_read
-from flocklens.sources.tables import read_sightings, read_table, table_path
-from flocklens.streaming.ingest import RENAMES, ingest_new_files as _ingest, ingested_table
+from flocklens.sources.tables import read_export, read_sightings, read_table, table_path
+from flocklens.streaming.ingest import (RENAMES, ingest_new_files as _ingest, ingested_table,
+                                        renamed)
+
+OVERVIEW_ROWS = 100_000
 
 STANDARD_COLUMNS = ["obs_id", "common_name", "scientific_name", "subspecies_common_name",
                     "subspecies_scientific_name", "count_raw", "count_int", "count_double",
@@ -65,6 +69,24 @@ def standardize_sightings(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(path).select(*STANDARD_COLUMNS)
 
 
+def raw_export_load(spark: SparkSession, export_path: str,
+                    tables_dir: str | None = None) -> DataFrame:
+    """Load the portal's own files into the sightings table that every job reads.
+
+    The table goes to ``sightings.parquet`` in ``tables_dir`` (default: a fresh
+    published folder), partitioned by obs_month and state_code, so any job runs
+    on that folder.  Row ids are fixed there: samples drawn from the table stay
+    the same however it is read.  The overview sample is drawn beside it.
+    """
+    folder = tables_dir or publish_dir(spark, "raw_export_load")
+    (read_export(spark, export_path).hint("rebalance", "obs_month", "state_code")
+     .write.partitionBy("obs_month", "state_code").parquet(table_path(folder, "sightings")))
+    table = read_sightings(spark, folder)
+    uniform_sample(table, OVERVIEW_ROWS).write.parquet(table_path(folder, "overview_sample"))
+    return renamed(table).select(*[c for c in STANDARD_COLUMNS if c not in (
+        "count_int", "count_double", "last_edited")])
+
+
 def ingest_new_files(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
                      checkpoint_dir: str | None = None, max_files_per_batch: int = 64) -> DataFrame:
     """Stream the sightings files into a partitioned table, then return the table.
@@ -81,7 +103,7 @@ def ingest_new_files(spark: SparkSession, tables_dir: str, target_dir: str | Non
         _ingest(spark, source, target, ckpt, max_files_per_batch)
     else:
         _ingest(spark, tables_dir, target, ckpt, max_files_per_batch,
-                file_glob="sightings*.parquet")
+                file_glob="sightings.parquet")
     return ingested_table(spark, target)
 
 

@@ -145,3 +145,9 @@ def region_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports and flock size per region from the 0.1-degree grid."""
     grid = grids.density_grid(read_sightings(spark, tables_dir))
     return regions.region_density(grid, read_table(spark, tables_dir, "regions"))
+
+
+def region_month_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and flock size per region and month of year."""
+    grid = materialize(grids.monthly_density_grid(read_sightings(spark, tables_dir)))
+    return regions.region_month_density(grid, read_table(spark, tables_dir, "regions"))

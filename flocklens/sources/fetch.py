@@ -52,7 +52,7 @@ def _copy_files(url_root: str, source_root: str, target_dir: str):
                     pq.write_table(table, tpath, filesystem=tfs)
                     rows = table.num_rows
                 except Exception as exc:  # one bad file must not stop the batch
-                    status, error = "failed", f"{type(exc).__name__}: {exc}"[:500]
+                    status, error = "failed", f"{type(exc).__name__}: {exc}"
                 out.append((url, int(attempt), status, rows, error,
                             pd.Timestamp(dt.datetime.now(dt.timezone.utc))))
             yield pd.DataFrame(out, columns=[f.name for f in FETCH_ATTEMPTS_SCHEMA.fields])

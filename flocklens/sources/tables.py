@@ -8,6 +8,7 @@ pruning and filter pushdown apply to every downstream query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SIGHTINGS_SCHEMA = T.StructType([
@@ -115,6 +116,9 @@ def read_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sightings")
 
 
+ROW_INDEX_BITS = 36  # room for the row index of one export file in an id
+
+
 def _table_name(column: str) -> str:
     """Export column name to table name: 'COMMON NAME' -> common_name, obsMonth -> obs_month."""
     if column == "obsMonth":
@@ -127,13 +131,23 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
     Column names are mapped to the table's names (upper case with spaces to
     lower case with underscores) and cast to the sightings types; a column
-    the export lacks (such as ``obs_id`` or ``last_edited_date``) is null.
-    Files are read as one table, duplicates kept.
+    the export lacks (such as ``last_edited_date``) is null.  Files are read as
+    one table, duplicates kept.
+
+    An export without row ids gets an ``obs_id`` from the place of the row: the
+    number of its file among the sorted file paths, and its index in the file.
     """
-    from pyspark.sql import functions as F
+    from flocklens.operators.common import with_global_rank
 
     raw = spark.read.parquet(path)
     by_name = {_table_name(c): c for c in raw.columns}
+    if "obs_id" not in by_name:
+        raw = raw.select("*", F.col("_metadata.file_path").alias("_path"),
+                         F.col("_metadata.row_index").alias("_row"))
+        files = with_global_rank(raw.select("_path").distinct(), [F.col("_path")], "_file", start=0)
+        raw = raw.join(files, "_path").withColumn(
+            "obs_id", F.col("_file") * F.lit(1 << ROW_INDEX_BITS) + F.col("_row"))
+        by_name["obs_id"] = "obs_id"
     cols = []
     for field in SIGHTINGS_SCHEMA.fields:
         src = by_name.get(field.name)

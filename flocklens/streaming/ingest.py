@@ -32,16 +32,15 @@ def renamed(df: DataFrame) -> DataFrame:
 
 def ingest_new_files(spark: SparkSession, landing_dir: str, target_dir: str,
                      checkpoint_dir: str, max_files_per_batch: int = 64,
-                     file_glob: str | None = None, timeout_s: float | None = None) -> int:
-    """Process every file not yet ingested, in bounded batches, then stop.
-
-    Returns the number of micro-batches this run committed.
-    """
+                     file_glob: str | None = None, timeout_s: float | None = None) -> None:
+    """Process every file not yet ingested, in bounded batches, then stop."""
     reader = (spark.readStream.schema(SIGHTINGS_SCHEMA)
               .option("maxFilesPerTrigger", int(max_files_per_batch)))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = renamed(reader.parquet(landing_dir)).select(*INGEST_COLUMNS)
+    # Few tasks write to each partition folder; salted, so that a busy one still gets several.
+    stream = stream.repartition("obs_month", "state_code", F.pmod(F.xxhash64("obs_id"), F.lit(8)))
     query = (stream.writeStream.format("parquet")
              .option("path", target_dir)
              .option("checkpointLocation", checkpoint_dir)
@@ -57,7 +56,6 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, target_dir: str,
     finally:
         if query.isActive:
             query.stop()
-    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 
 def ingested_table(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ def reference(raw):
         ci, cd = 1, 1.0
     elif n is None:
         ci, cd = 1, 1.0
+    elif math.isinf(float(n)):
+        n, ci, cd = None, 1, 1.0
     else:
         r = int(n.quantize(Decimal(1), ROUND_HALF_UP))
         ci = r if -2**31 <= r < 2**31 else 1
@@ -38,7 +40,7 @@ def reference(raw):
 
 def test_golden_table(spark):
     raws = ["12", "X", None, "", "many", "0", "-3", "2.5", "3000000000", " 3 ", "1e2", "NaN",
-            "12+", "５", "-2.5", "5.", "+7"]
+            "12+", "12\n", "1e400", "５", "-2.5", "5.", "+7"]
     df = spark.createDataFrame([(r,) for r in raws], "raw string")
     got = df.select("raw", counts.count_int("raw").alias("i"), counts.count_double("raw").alias("d"),
                     counts.weight("raw").alias("w"), counts.sort_key("raw").alias("s")).collect()

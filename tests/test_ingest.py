@@ -10,11 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from flocklens.operators.common import with_global_rank
+from flocklens.operators.sampling import uniform_sample
+from flocklens.plans import ingest
 from flocklens.plans.ingest import STANDARD_COLUMNS, standardize
 from flocklens.sources import manifest as mf
 from flocklens.sources.fetch import fetch_source_files
 from flocklens.sources.partitioned import partitioned_source_read
-from flocklens.sources.tables import MANIFEST_SCHEMA, SIGHTINGS_SCHEMA, read_sightings, read_table
+from flocklens.sources.tables import MANIFEST_SCHEMA, SIGHTINGS_SCHEMA, read_export, read_sightings, read_table
 from flocklens.streaming.ingest import INGEST_COLUMNS, ingest_new_files, ingested_table
 
 ROOT = "https://files.test/birds/"
@@ -118,8 +121,8 @@ def test_streaming_ingest_restart(spark, odd):
     os.makedirs(landing)
     n1 = _landing_file(spark, s, landing, "a.parquet", "obs_month <= 4")
     n2 = _landing_file(spark, s, landing, "b.parquet", "obs_month between 5 and 8")
-    batches = ingest_new_files(spark, landing, target, ckpt, max_files_per_batch=1)
-    assert batches == 2
+    ingest_new_files(spark, landing, target, ckpt, max_files_per_batch=1)
+    assert len([f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()]) == 2
     assert ingested_table(spark, target).count() == n1 + n2
     n3 = _landing_file(spark, s, landing, "c.parquet", "obs_month > 8")
     ingest_new_files(spark, landing, target, ckpt, max_files_per_batch=1)
@@ -178,9 +181,10 @@ def test_read_export_with_portal_names(spark, golden):
           for c in golden.columns if c not in ("obs_id", "last_edited_date")])
     renamed.write.parquet(f"{base}/month-5-US-NY-p0.parquet")
     got = read_export(spark, f"{base}/month-*.parquet")
-    assert got.schema == SIGHTINGS_SCHEMA
+    assert ([(f.name, f.dataType) for f in got.schema]
+            == [(f.name, f.dataType) for f in SIGHTINGS_SCHEMA])
     assert got.count() == golden.count()
-    assert got.filter("obs_id is null").count() == golden.count()
+    assert got.select("obs_id").distinct().count() == golden.count()
     want = golden.drop("obs_id", "last_edited_date").orderBy("common_name", "observation_count")
     have = got.drop("obs_id", "last_edited_date").orderBy("common_name", "observation_count")
     assert have.collect() == want.collect()
@@ -204,3 +208,26 @@ def test_streaming_ingest_stopped_midway_then_resumed(spark, odd):
         s.groupBy("obs_id", F.col("observation_count").alias("count_raw"),
                   F.col("last_edited_date").alias("last_edited")).count())
     assert diff.count() == 0
+
+
+def test_raw_export_gets_distinct_lasting_ids(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = read_sightings(spark, odd).drop("obs_id", "last_edited_date")
+    headed = rows.toDF(*("obsMonth" if c == "obs_month" else c.upper().replace("_", " ")
+                         for c in rows.columns))
+    headed.repartition(3).write.parquet(f"{base}/export")
+    loaded = ingest.raw_export_load(spark, f"{base}/export", f"{base}/tables")
+    assert loaded.count() == rows.count() == loaded.select("obs_id").distinct().count()
+    assert loaded.where("obs_id is null").count() == 0
+    again = read_export(spark, f"{base}/export")
+    assert again.join(loaded, ["obs_id", "locality"], "left_semi").count() == rows.count()
+    table = read_sightings(spark, f"{base}/tables")
+    first = {r["obs_id"] for r in uniform_sample(table, 50).collect()}
+    assert first == {r["obs_id"] for r in uniform_sample(table.repartition(7), 50).collect()}
+
+
+def test_ranks_of_a_large_manifest_are_gapless(spark):
+    ranked = with_global_rank(spark.range(300_000).withColumn("x", F.xxhash64("id")),
+                              [F.col("x")], start=0)
+    found = ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank"), F.count("x")).first()
+    assert tuple(found) == (300_000, 0, 299_999, 300_000)

@@ -60,4 +60,5 @@ def test_lookup_sides_broadcast(spark, sf001):
 def test_drilldown_pushes_requested_regions(spark, sf001):
     p = plan(drilldown.drilldown_rows(read_table(spark, sf001, "drill_requests"),
                                       read_sightings(spark, sf001)))
-    assert "In(state_code" in p
+    assert "LeftSemi" in p  # regions that no request names drop out before the expansion
+    assert p.index("LeftSemi") > p.index("Generate")
