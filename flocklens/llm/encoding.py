@@ -18,6 +18,10 @@ import regex
 BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                     r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+# Byte-level models know each byte by a printable character: its own, or the next one from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 _ENCODERS: dict[tuple[str, int], "Encoder"] = {}
 
 
@@ -30,16 +34,16 @@ def encoder(path: str, cache_entries: int = 300_000) -> "Encoder":
 
 
 class _Pieces(dict):
-    """Ids of a piece as bytes; empty for a piece that can't stand alone."""
+    """Ids of a piece as bytes; None for a piece that can't stand alone."""
 
     def __init__(self, owner: "Encoder", lead: str):
         super().__init__()
         self.owner, self.lead = owner, lead
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes | None:
         owner = self.owner
         if not piece or piece[0].isspace() or piece[-1].isspace():
-            ids = b""
+            ids = None
         else:
             text = self.lead + piece
             if owner.normalize:
@@ -58,7 +62,8 @@ class _Words(dict):
         self.owner = owner
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.owner.whole(word)
+        chars = word.encode().decode("latin-1").translate(BYTE_CHARS)
+        ids = array(self.owner.typecode, [t.id for t in self.owner.model.tokenize(chars)]).tobytes()
         if len(self) < self.owner.cache_entries:
             self[word] = ids
         return ids
@@ -75,6 +80,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cache_entries = cache_entries
+        self.model = self.tokenizer.model
         self.split = regex.compile(word_pattern(self.tokenizer.to_str())).findall
         normalizer = self.tokenizer.normalizer
         self.normalize = normalizer.normalize_str if normalizer else None
@@ -88,9 +94,10 @@ class Encoder:
         if not text:
             return b""
         if not any(s in text for s in self.special):
-            head, *rest = text.split(" ")
-            parts = [self.first[head], *map(self.rest.__getitem__, rest)]
-            if all(parts):
+            pieces = text.split(" ")
+            head = self.first[pieces[0]]
+            parts = [head, *map(self.rest.__getitem__, pieces[1:])]
+            if None not in parts:
                 return b"".join(parts)
         return self.whole(text)
 
