@@ -64,6 +64,29 @@ def monthly_density_grid(sightings: DataFrame, size: float = DENSITY_CELL) -> Da
     return density_grid(sightings, size, by_month=True)
 
 
+def cell_sums(sightings: DataFrame, size: float = DENSITY_CELL) -> DataFrame:
+    """Reports and summed flock sizes per cell and month (null when undated).
+
+    Sums of several inputs add up, so both density grids can be kept from them.
+    """
+    lng, lat = F.col("longitude"), F.col("latitude")
+    return (sightings.filter(finite(lng) & finite(lat))
+            .groupBy(_index(lng, size).alias("_x"), _index(lat, size).alias("_y"),
+                     F.month("observation_date").cast("int").alias("month"))
+            .agg(F.count(F.lit(1)).alias("count"),
+                 F.sum(counts.count_double("observation_count")).alias("_flock")))
+
+
+def grids_from_sums(cells: DataFrame, size: float = DENSITY_CELL) -> tuple[DataFrame, DataFrame]:
+    """The density grid and the monthly density grid from :func:`cell_sums`."""
+    centre = [_centre("_x", size).alias("lng_bin"), _centre("_y", size).alias("lat_bin")]
+    mean = (F.col("_flock") / F.col("count")).alias("avg_flock")
+    overall = cells.groupBy("_x", "_y").agg(F.sum("count").alias("count"),
+                                            F.sum("_flock").alias("_flock"))
+    monthly = cells.filter(F.col("month").isNotNull())
+    return overall.select(*centre, "count", mean), monthly.select(*centre, "month", "count", mean)
+
+
 def month_grid_slice(monthly_grid: DataFrame, month: int) -> DataFrame:
     """One month of year of the monthly grid."""
     m = int(month)
@@ -108,7 +131,47 @@ def species_footprint(sightings: DataFrame, species, primary_id=None) -> DataFra
     return abundance_grid(rows, primary_id=primary_id)
 
 
+def daily_footprints(sightings: DataFrame, size: float = ABUNDANCE_CELL) -> DataFrame:
+    """Birds and reports per named species, day and cell, for :func:`period_footprints`."""
+    lng, lat = F.col("longitude"), F.col("latitude")
+    rows = sightings.filter(mappable(lng) & mappable(lat) & (F.col("common_name") != "")
+                            & F.col("observation_date").isNotNull())
+    return rows.groupBy(
+        F.col("common_name").alias("species"), F.col("observation_date").alias("period_start"),
+        _index(lat, size).alias("_y"), _index(lng, size).alias("_x")).agg(
+        F.sum(counts.weight("observation_count")).alias("count"),
+        F.count(F.lit(1)).alias("reports"))
+
+
+def period_footprints(daily: DataFrame, size: float = ABUNDANCE_CELL) -> DataFrame:
+    """Abundance cells per species for each day and each calendar month."""
+    monthly = (daily.withColumn("period_start", F.trunc("period_start", "month"))
+               .groupBy("species", "period_start", "_y", "_x")
+               .agg(F.sum("count").alias("count"), F.sum("reports").alias("reports")))
+    both = daily.withColumn("grain", F.lit("day")).unionByName(
+        monthly.withColumn("grain", F.lit("month")))
+    return both.select("species", "grain", "period_start", _centre("_y", size).alias("lat_bin"),
+                       _centre("_x", size).alias("lng_bin"), "count", "reports",
+                       (F.col("count") / F.col("reports")).alias("avg_flock"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the tests.
+PERIOD_FOOTPRINTS_SQL = f"""
+SELECT common_name AS species, grain,
+       CASE grain WHEN 'day' THEN observation_date
+                  ELSE date_trunc('month', observation_date)::DATE END AS period_start,
+       floor(latitude / 0.5::DOUBLE) * 0.5::DOUBLE + 0.25::DOUBLE AS lat_bin,
+       floor(longitude / 0.5::DOUBLE) * 0.5::DOUBLE + 0.25::DOUBLE AS lng_bin,
+       sum({counts.sql(counts.SQL_WEIGHT, 'observation_count')})::DOUBLE AS count,
+       count(*)::BIGINT AS reports,
+       (sum({counts.sql(counts.SQL_WEIGHT, 'observation_count')}) / count(*))::DOUBLE AS avg_flock
+FROM sightings, (VALUES ('day'), ('month')) AS grains(grain)
+WHERE common_name <> '' AND observation_date IS NOT NULL
+  AND longitude IS NOT NULL AND latitude IS NOT NULL
+  AND NOT isnan(longitude) AND NOT isnan(latitude) AND longitude <> 0 AND latitude <> 0
+GROUP BY ALL
+"""
+
 DENSITY_GRID_SQL = f"""
 SELECT floor(longitude / 0.1::DOUBLE) * 0.1::DOUBLE + 0.05::DOUBLE AS lng_bin,
        floor(latitude / 0.1::DOUBLE) * 0.1::DOUBLE + 0.05::DOUBLE AS lat_bin,

@@ -9,7 +9,7 @@ scalar subquery over them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flocklens.functions import counts
@@ -41,20 +41,23 @@ def hex_cells(grid: DataFrame, zones: list[Zone], radius: float = HEX_RADIUS,
     return placed.withColumn("cx", cx).withColumn("cy", cy).drop("_x", "_y")
 
 
-def hex_density(grid: DataFrame, zones: list[Zone], radius: float = HEX_RADIUS) -> DataFrame:
+def hex_density(grid: DataFrame, zones: list[Zone], radius: float = HEX_RADIUS,
+                layer: tuple[str, ...] = ()) -> DataFrame:
     """Roll grid cells into hexagons: summed count and count-weighted mean flock.
 
+    Cells that differ in the ``layer`` columns go to hexagons of their own.
+
     A cell's flock value counts as 1 when it is 0, null or NaN.  The count
     keeps the grid's type (reports as long, birds as double).
     """
     cells = hex_cells(grid, zones, radius)
     f = F.col("avg_flock")
     flock = F.when(f.isNull() | F.isnan(f) | (f == 0), F.lit(1.0)).otherwise(f)
-    hexes = cells.groupBy("q", "r").agg(
+    hexes = cells.groupBy(*layer, "q", "r").agg(
         F.sum("count").alias("count"),
         F.sum(flock * F.col("count")).alias("_wsum"))
     cx, cy = hex_centre(F.col("q"), F.col("r"), radius)
-    return hexes.select("q", "r", cx.alias("cx"), cy.alias("cy"), "count",
+    return hexes.select(*layer, "q", "r", cx.alias("cx"), cy.alias("cy"), "count",
                         F.try_divide(F.col("_wsum"), F.col("count").cast("double"))
                         .alias("avg_flock"))
 
@@ -78,6 +81,18 @@ def hex_scores(hexes: DataFrame) -> DataFrame:
     hi_f = lo_f + 0.01 if row["hi_f"] is None else max(lo_f + 0.01, row["hi_f"])
     min_c, min_f, max_f = F.lit(lo_c), F.lit(lo_f), F.lit(hi_f)
     max_c = F.lit(hi_c).cast("double")
+    density, flock = _log_scores(min_c, max_c, min_f, max_f)
+    extra = [x for x in ("cx", "cy") if x in hexes.columns]
+    return hexes.select(
+        "q", "r", *extra, "count", "avg_flock",
+        density.alias("density_score"), flock.alias("flock_score"),
+        min_c.alias("min_count"), max_c.alias("max_count"),
+        min_f.alias("min_flock"), max_f.alias("max_flock"))
+
+
+def _log_scores(min_c: Column, max_c: Column, min_f: Column, max_f: Column):
+    """Positions of a hexagon's count and flock size on their log scales."""
+    c, f = F.col("count").cast("double"), F.col("avg_flock")
 
     def span(lo, hi):
         s = F.ln(hi) - F.ln(lo)
@@ -85,12 +100,24 @@ def hex_scores(hexes: DataFrame) -> DataFrame:
 
     density = (F.ln(F.greatest(c, min_c)) - F.ln(min_c)) / span(min_c, max_c)
     flock = (F.ln(F.greatest(f, min_f)) - F.ln(min_f)) / span(min_f, max_f)
-    extra = [x for x in ("cx", "cy") if x in hexes.columns]
-    return hexes.select(
-        "q", "r", *extra, "count", "avg_flock",
-        density.alias("density_score"), flock.alias("flock_score"),
-        min_c.alias("min_count"), max_c.alias("max_count"),
-        min_f.alias("min_flock"), max_f.alias("max_flock"))
+    return density, flock
+
+
+def layer_scores(hexes: DataFrame, layer: tuple[str, ...]) -> DataFrame:
+    """Scored hexagons of many layers, each with scale bounds of its own.
+
+    A layer has no more hexagons than the map has room for.
+    """
+    one = Window.partitionBy(*layer)
+    c, f = F.col("count").cast("double"), F.col("avg_flock")
+    min_f = F.greatest(F.lit(1.0), F.min(f).over(one))
+    bounded = hexes.select(
+        "*", F.greatest(F.lit(1.0), F.min(c).over(one)).alias("_min_c"),
+        F.max(c).over(one).alias("_max_c"), min_f.alias("_min_f"),
+        F.greatest(min_f + F.lit(0.01), F.max(f).over(one)).alias("_max_f"))
+    density, flock = _log_scores(*(F.col(b) for b in ("_min_c", "_max_c", "_min_f", "_max_f")))
+    return bounded.select(*hexes.columns, density.alias("density_score"),
+                          flock.alias("flock_score"))
 
 
 def hex_outlines(hexes: DataFrame, radius: float = HEX_RADIUS) -> DataFrame:

@@ -54,6 +54,29 @@ def species_list(sightings: DataFrame) -> DataFrame:
         "species", F.col("rank").cast("int"))
 
 
+def bird_sums(sightings: DataFrame) -> DataFrame:
+    """Birds per name, state and month of year, nulls kept as groups of their own.
+
+    Sums of several inputs add up, so all totals can be kept from them.
+    """
+    return (sightings.groupBy("common_name", "state",
+                              F.month("observation_date").cast("int").alias("month"))
+            .agg(_total().alias("birds")))
+
+
+def totals_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
+    """The three totals and the species list from :func:`bird_sums`, by name."""
+    named = sums.withColumnRenamed("common_name", "species")
+
+    def total(keys: list[str], name: str) -> DataFrame:
+        return named.dropna(subset=keys).groupBy(*keys).agg(F.sum("birds").alias(name))
+
+    return {"species_state_totals": total(["species", "state"], "count"),
+            "species_month_totals": total(["species", "month"], "observation_count"),
+            "state_month_totals": total(["state", "month"], "observation_count"),
+            "species_list": species_list(sums)}
+
+
 def state_list(sightings: DataFrame) -> DataFrame:
     """Distinct non-null states having dated reports, ranked by byte order."""
     states = (sightings.filter(F.col("observation_date").isNotNull()

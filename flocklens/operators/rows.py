@@ -167,6 +167,18 @@ def state_date_observations(sightings: DataFrame, state: str, month="all",
     return _state_columns(rows)
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Each obs_id's row with the latest ``last_edited``, and how many versions it has.
+
+    Copies of a version are merged first, so a report repeated without end costs
+    one row per task.
+    """
+    row = F.struct(*versions.columns)
+    once = versions.groupBy("obs_id", "last_edited").agg(F.first(row).alias("_row"))
+    return once.groupBy("obs_id").agg(F.max_by("_row", "last_edited").alias("_row"),
+                                      F.count(F.lit(1)).alias("versions")).select("_row.*", "versions")
+
+
 def observation_records(sightings: DataFrame) -> DataFrame:
     """The fifteen-column record of every report, count kept as raw text, plus obs_id."""
     return sightings.select(

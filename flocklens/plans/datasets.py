@@ -18,6 +18,11 @@ from flocklens.sources.sinks import write_parquet
 from flocklens.sources.tables import read_sightings
 
 OVERVIEW_ROWS = 100_000
+SORTED_BY = {"monthly_density_grid": ["month", "lat_bin", "lng_bin"],
+             "species_state_totals": ["species", "state"],
+             "species_month_totals": ["species", "month"],
+             "state_month_totals": ["state", "month"],
+             "species_list": ["species"]}
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame, order_by=None,
@@ -90,44 +95,24 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str, out_dir: str | None
                        sample_rows: int = OVERVIEW_ROWS) -> DataFrame:
     """Rebuild and publish all seven page-load datasets in one run.
 
-    The two grids share one pass over the cells and the three totals one
-    grouping-sets pass, each written once; the seven publishes are then
-    independent and are submitted together.  Returns one row per dataset:
+    The two grids share one pass over the cells; the three totals and the
+    species list share another, each written once.  The seven publishes are
+    then independent and are submitted together.  Returns one row per dataset:
     name, path, rows.
     """
     root = out_dir or publish_dir(spark, "dashboard_datasets")
     s = read_sightings(spark, tables_dir)
-    density, monthly = _grids_in_one_pass(s)
-    # Aggregated rows only, written once; the three published totals read it.
-    totals = materialize(_totals_in_one_pass(s))
-
-    def total_part(name, keys):
-        return totals.filter(F.col("_set") == name).select(*keys, F.col("_total").alias(
-            "count" if name == "species_state_totals" else "observation_count"))
-
-    # Independent publishes, each with its data and sort order.
-    jobs = {
-        "density_grid": (lambda: density, None),
-        "monthly_density_grid": (lambda: monthly, ["month", "lat_bin", "lng_bin"]),
-        "species_state_totals": (lambda: total_part("species_state_totals", ["species", "state"]),
-                                 ["species", "state"]),
-        "species_month_totals": (lambda: total_part("species_month_totals", ["species", "month"]),
-                                 ["species", "month"]),
-        "state_month_totals": (lambda: total_part("state_month_totals", ["state", "month"]),
-                               ["state", "month"]),
-        "species_list": (lambda: rollups.species_list(s), ["species"]),
-        "overview_sample": (lambda: rows.observation_records(uniform_sample(s, sample_rows)), None),
-    }
+    parts = datasets_from_sums(materialize(grids.cell_sums(s)), materialize(rollups.bird_sums(s)))
+    parts["overview_sample"] = rows.observation_records(uniform_sample(s, sample_rows))
 
     def publish(name):
-        build, order = jobs[name]
-        return name, write_parquet(build(), f"{root}/{name}", order_by=order)
+        return name, write_parquet(parts[name], f"{root}/{name}", order_by=SORTED_BY.get(name))
 
     # Submitted together so small jobs share the cluster instead of queueing.
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        paths = dict(pool.map(publish, list(jobs)))
+        paths = dict(pool.map(publish, list(parts)))
 
     summary = None
     for name, path in paths.items():
@@ -137,55 +122,8 @@ def dashboard_datasets(spark: SparkSession, tables_dir: str, out_dir: str | None
     return summary
 
 
-def _grids_in_one_pass(s: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The overall and the monthly 0.1-degree grids from one scan.
-
-    Cells are aggregated by (cell, month of the date, null when undated)
-    into report counts and flock sums, written once; the monthly grid drops
-    the undated group and the overall grid sums the months.  Means are sums
-    over counts, as in the direct aggregation.
-    """
-    from flocklens.functions import counts
-
-    lng, lat = F.col("longitude"), F.col("latitude")
-    size = grids.DENSITY_CELL
-    cells = materialize(
-        s.filter(grids.finite(lng) & grids.finite(lat))
-        .groupBy(F.floor(lng / F.lit(size)).alias("_x"), F.floor(lat / F.lit(size)).alias("_y"),
-                 F.month("observation_date").cast("int").alias("month"))
-        .agg(F.count(F.lit(1)).alias("count"),
-             F.sum(counts.count_double("observation_count")).alias("_flock")))
-    centre = [(F.col("_x") * F.lit(size) + F.lit(size / 2)).alias("lng_bin"),
-              (F.col("_y") * F.lit(size) + F.lit(size / 2)).alias("lat_bin")]
-    monthly = cells.filter(F.col("month").isNotNull()).select(
-        *centre, "month", "count", (F.col("_flock") / F.col("count")).alias("avg_flock"))
-    overall = cells.groupBy("_x", "_y").agg(F.sum("count").alias("count"),
-                                            F.sum("_flock").alias("_flock"))
-    density = overall.select(*centre, "count", (F.col("_flock") / F.col("count")).alias("avg_flock"))
-    return density, monthly
-
-
-def _totals_in_one_pass(s: DataFrame) -> DataFrame:
-    """Species-state, species-month and state-month totals from one aggregation.
-
-    A grouping-sets aggregate computes all three; each set keeps only groups
-    whose keys are all non-null (its own null rule), applied afterwards.
-    """
-    from flocklens.functions import counts
-
-    base = s.select(F.col("common_name").alias("species"), "state",
-                    F.month("observation_date").cast("int").alias("month"),
-                    counts.count_int("observation_count").alias("_n"))
-    agg = (base.groupingSets([["species", "state"], ["species", "month"], ["state", "month"]],
-                             "species", "state", "month")
-           .agg(F.sum("_n").cast("long").alias("_total"),
-                F.grouping_id().alias("_gid")))
-    # grouping_id bits (species, state, month): 1 marks a column not in the set.
-    set_name = (F.when(F.col("_gid") == 1, F.lit("species_state_totals"))
-                .when(F.col("_gid") == 2, F.lit("species_month_totals"))
-                .when(F.col("_gid") == 4, F.lit("state_month_totals")))
-    agg = agg.withColumn("_set", set_name)
-    keep = (F.when(F.col("_gid") == 1, F.col("species").isNotNull() & F.col("state").isNotNull())
-            .when(F.col("_gid") == 2, F.col("species").isNotNull() & F.col("month").isNotNull())
-            .otherwise(F.col("state").isNotNull() & F.col("month").isNotNull()))
-    return agg.filter(keep)
+def datasets_from_sums(cells: DataFrame, birds: DataFrame) -> dict[str, DataFrame]:
+    """Both grids, the three totals and the species list from their additive sums."""
+    density, monthly = grids.grids_from_sums(cells)
+    return {"density_grid": density, "monthly_density_grid": monthly,
+            **rollups.totals_from_sums(birds)}

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.functions import counts
+from flocklens.operators import audit
+from flocklens.operators.rows import latest_versions, observation_records
 from flocklens.operators.sampling import uniform_sample
 from flocklens.plans import defaults
 from flocklens.session import publish_dir
 from flocklens.sources import manifest as mf
+from flocklens.sources.fetch import path_exists
 from flocklens.sources.partitioned import partitioned_source_read as _partitioned_read
+from flocklens.sources.sinks import write_parquet
 from flocklens.sources.tables import read_export, read_sightings, read_table, table_path
 from flocklens.streaming.ingest import (RENAMES, ingest_new_files as _ingest, ingested_table,
                                         renamed)
+from flocklens.streaming.refresh import refresh
 
 OVERVIEW_ROWS = 100_000
 
@@ -98,15 +106,73 @@ def ingest_new_files(spark: SparkSession, tables_dir: str, target_dir: str | Non
     root = publish_dir(spark, "ingest_new_files")
     target = target_dir or f"{root}/table"
     ckpt = checkpoint_dir or f"{root}/checkpoint"
-    source = table_path(tables_dir, "sightings")
-    if _is_dir(spark, source):
-        _ingest(spark, source, target, ckpt, max_files_per_batch)
-    else:
-        _ingest(spark, tables_dir, target, ckpt, max_files_per_batch,
-                file_glob="sightings.parquet")
+    landing, glob = _landing(spark, tables_dir)
+    _ingest(spark, landing, target, ckpt, max_files_per_batch, glob)
     return ingested_table(spark, target)
 
 
+def current_sightings(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                      max_files_per_batch: int = 64) -> DataFrame:
+    """One row per report: its latest version, with the number of versions seen.
+
+    New files are appended to a log of all versions; the current table is then
+    written from that log.  Running again with the same ``state_dir`` takes in
+    only new files.
+    """
+    root = state_dir or publish_dir(spark, "current_sightings")
+    landing, glob = _landing(spark, tables_dir)
+    _ingest(spark, landing, f"{root}/versions", f"{root}/checkpoint", max_files_per_batch, glob,
+            partition_by=())
+    current = latest_versions(ingested_table(spark, f"{root}/versions"))
+    return spark.read.parquet(write_parquet(current, f"{root}/current/run-{uuid.uuid4().hex}"))
+
+
+def refresh_datasets(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                     max_files_per_batch: int = 64) -> DataFrame:
+    """Bring the published grids, totals and species list up to date from new files.
+
+    Returns the rows of these six together.  The overview sample beside them is
+    drawn again when there are new files.  Running again with the same
+    ``state_dir`` and no new files changes nothing.
+    """
+    root = state_dir or publish_dir(spark, "refresh_datasets")
+    landing, glob = _landing(spark, tables_dir)
+    version = refresh(spark, landing, root, max_files_per_batch, glob)
+    if not path_exists(spark, f"{version}/overview_sample/_SUCCESS"):
+        sample = uniform_sample(read_sightings(spark, tables_dir), OVERVIEW_ROWS)
+        write_parquet(observation_records(sample), f"{version}/overview_sample")
+    columns = {"species": "string", "state": "string", "month": "int", "lng_bin": "double",
+               "lat_bin": "double", "count": "bigint", "avg_flock": "double"}
+    parts = []
+    for name in ("density_grid", "monthly_density_grid", "species_state_totals",
+                 "species_month_totals", "state_month_totals", "species_list"):
+        part = spark.read.parquet(f"{version}/{name}").withColumnRenamed("observation_count", "count")
+        parts.append(part.select(F.lit(name).alias("dataset"), *(
+            (F.col(c) if c in part.columns else F.lit(None)).cast(kind).alias(c)
+            for c, kind in columns.items())))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed and fetched files, and fetched and stored rows, per month and region."""
+    return mf.ingest_reconciliation(read_table(spark, tables_dir, "manifest"),
+                                    read_table(spark, tables_dir, "fetch_attempts"),
+                                    read_sightings(spark, tables_dir))
+
+
+def sightings_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Defects per state code; rows with any go to a quarantine table, the others to a clean one.
+
+    Both tables, ``table=quarantine`` and ``table=clean``, are written in one pass.
+    """
+    path = out_dir or publish_dir(spark, "sightings_audit")
+    checked = audit.with_defects(read_sightings(spark, tables_dir),
+                                 read_table(spark, tables_dir, "regions"))
+    table = F.when(F.size("defects") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+    write_parquet(checked.withColumn("table", table), path, partition_by=["table"])
+    return audit.defect_counts(spark.read.schema(checked.schema).parquet(path))
+
+
 def partitioned_source_read(spark: SparkSession, tables_dir: str, state: str | None = None,
                             month: int | None = None, local_dir: str | None = None) -> DataFrame:
     """One region's rows from a local partitioned copy, else the full source filtered.
@@ -119,6 +185,12 @@ def partitioned_source_read(spark: SparkSession, tables_dir: str, state: str | N
     return _partitioned_read(spark, state, month, local_dir, remote)
 
 
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
+    """Folder and file name pattern under which the sightings' files arrive."""
+    source = table_path(tables_dir, "sightings")
+    return (source, None) if _is_dir(spark, source) else (tables_dir, "sightings.parquet")
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

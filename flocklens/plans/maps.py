@@ -151,3 +151,31 @@ def region_month_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports and flock size per region and month of year."""
     grid = materialize(grids.monthly_density_grid(read_sightings(spark, tables_dir)))
     return regions.region_month_density(grid, read_table(spark, tables_dir, "regions"))
+
+
+def map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scored hexagons for all dates (month 0) and each month, for the country and each region.
+
+    Both grids are published first; every layer is derived from them.  The
+    country's layers have the region id 'all'.
+    """
+    root = out_dir or publish_dir(spark, "map_layers")
+    sums = materialize(grids.cell_sums(read_sightings(spark, tables_dir)))
+    density, monthly = grids.grids_from_sums(sums)
+    density = spark.read.parquet(write_parquet(density, f"{root}/density_grid"))
+    monthly = spark.read.parquet(write_parquet(monthly, f"{root}/monthly_density_grid"))
+    cells = density.withColumn("month", F.lit(0)).unionByName(monthly)
+    within = regions.region_candidates(cells, read_table(spark, tables_dir, "regions"),
+                                       "lng_bin", "lat_bin").select(*cells.columns, "region_id")
+    layer = ("month", "region_id")
+    hexes = hexmap.hex_density(cells.withColumn("region_id", F.lit("all")).unionByName(within),
+                               _zones(spark, tables_dir), layer=layer)
+    layers = hexmap.layer_scores(hexes, layer).select(*layer, *LAYER_COLUMNS)
+    return spark.read.parquet(write_parquet(layers, f"{root}/layers"))
+
+
+def period_footprints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every species' abundance cells for each day and calendar month, published."""
+    daily = materialize(grids.daily_footprints(read_sightings(spark, tables_dir)))
+    path = out_dir or publish_dir(spark, "period_footprints")
+    return spark.read.parquet(write_parquet(grids.period_footprints(daily), path))

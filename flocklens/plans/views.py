@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.functions import counts
-from flocklens.operators import grids, rollups, rows, table_view
+from flocklens.operators import grids, rollups, rows, seasons, table_view
 from flocklens.operators.common import materialize
 from flocklens.operators.sql import DEFAULT_QUERY, query_sightings
 from flocklens.plans import defaults
@@ -131,6 +131,11 @@ def seasonal_series(spark: SparkSession, tables_dir: str, species: str | None =
     return rollups.seasonal_series(rollups.species_month_totals(_s(spark, tables_dir)), species)
 
 
+def season_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season of each species, region and year, and its move since the year before."""
+    return seasons.season_shift(_s(spark, tables_dir))
+
+
 def state_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region-by-month totals with zeros filled."""
     return rollups.state_month_matrix(rollups.state_month_totals(_s(spark, tables_dir)))

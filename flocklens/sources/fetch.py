@@ -73,7 +73,7 @@ def fetch_source_files(spark: SparkSession, manifest: DataFrame, pattern: str,
     chosen = manifest_selection(manifest, pattern, start, limit).select("position")
     work = manifest_entries(manifest).join(chosen, "position", "left_semi") \
         .select("url", "target_name").dropDuplicates(["url"])
-    ledger_exists = _exists(spark, ledger_dir)
+    ledger_exists = path_exists(spark, ledger_dir)
     if ledger_exists:
         ledger = spark.read.schema(FETCH_ATTEMPTS_SCHEMA).parquet(ledger_dir)
         hist = ledger.dropDuplicates(["url", "attempt"]).groupBy("url").agg(
@@ -96,7 +96,7 @@ def fetch_source_files(spark: SparkSession, manifest: DataFrame, pattern: str,
             .parquet(ledger_dir).filter(F.col("run_id") == run_id).drop("run_id"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -102,6 +102,31 @@ def fetch_run_summary(fetch_attempts: DataFrame, start: int = 0) -> DataFrame:
         (F.lit(int(start)) + F.col("succeeded") + F.col("failed")).cast("long").alias("next_index"))
 
 
+def ingest_reconciliation(manifest: DataFrame, fetch_attempts: DataFrame,
+                          sightings: DataFrame) -> DataFrame:
+    """Files listed and fetched, and rows fetched and stored, per month and region.
+
+    A file counts as fetched when its latest attempt is ``ok``.  Every month and
+    region of the manifest or of the sightings has a row.
+    """
+    files = manifest_entries(manifest).select("url", "month", "region").dropna().distinct()
+    last = fetch_attempts.groupBy("url").agg(
+        F.max_by(F.struct("status", "row_count"), "attempt").alias("last"))
+    ok = F.coalesce(F.col("last.status") == "ok", F.lit(False))
+    zero = F.lit(0).cast("long")
+    listed = files.join(last, "url", "left").select(
+        "month", "region", F.lit(1).cast("long").alias("files"), ok.cast("long").alias("fetched"),
+        F.when(ok, F.coalesce("last.row_count", zero)).otherwise(zero).alias("rows_fetched"),
+        zero.alias("rows_stored"))
+    stored = (sightings.groupBy(F.col("obs_month").cast("string").alias("month"),
+                                F.col("state_code").alias("region"))
+              .agg(F.count(F.lit(1)).alias("rows_stored"))
+              .select("month", "region", zero.alias("files"), zero.alias("fetched"),
+                      zero.alias("rows_fetched"), "rows_stored"))
+    return listed.unionByName(stored).groupBy("month", "region").agg(
+        *(F.sum(c).alias(c) for c in ("files", "fetched", "rows_fetched", "rows_stored")))
+
+
 MANIFEST_ENTRIES_SQL = """
 SELECT position, url,
        CASE WHEN len(string_split(url, '/')) >= 3
@@ -134,3 +159,19 @@ SELECT attempt::INTEGER AS attempt, count(DISTINCT url)::BIGINT AS requested,
          AS next_index
 FROM once GROUP BY attempt
 """
+INGEST_RECONCILIATION_SQL = f"""
+WITH files AS (SELECT DISTINCT url, month, region FROM ({MANIFEST_ENTRIES_SQL})
+               WHERE month IS NOT NULL AND region IS NOT NULL),
+     last AS (SELECT DISTINCT ON (url) url, status, row_count FROM fetch_attempts
+              ORDER BY url, attempt DESC),
+     listed AS (SELECT month, region, count(*) AS files,
+                       count(*) FILTER (status = 'ok') AS fetched,
+                       coalesce(sum(row_count) FILTER (status = 'ok'), 0) AS rows_fetched
+                FROM files LEFT JOIN last USING (url) GROUP BY month, region),
+     stored AS (SELECT obs_month::VARCHAR AS month, state_code AS region,
+                       count(*) AS rows_stored FROM sightings GROUP BY ALL)
+SELECT month, region, coalesce(files, 0)::BIGINT AS files, coalesce(fetched, 0)::BIGINT AS fetched,
+       coalesce(rows_fetched, 0)::BIGINT AS rows_fetched,
+       coalesce(rows_stored, 0)::BIGINT AS rows_stored
+FROM listed FULL JOIN stored USING (month, region)
+"""

@@ -30,21 +30,30 @@ def renamed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).alias(RENAMES.get(c, c)) for c in df.columns])
 
 
-def ingest_new_files(spark: SparkSession, landing_dir: str, target_dir: str,
-                     checkpoint_dir: str, max_files_per_batch: int = 64,
-                     file_glob: str | None = None, timeout_s: float | None = None) -> None:
-    """Process every file not yet ingested, in bounded batches, then stop."""
+def sighting_files(spark: SparkSession, landing_dir: str, max_files_per_batch: int = 64,
+                   file_glob: str | None = None) -> DataFrame:
+    """The landing folder as a stream of sightings."""
     reader = (spark.readStream.schema(SIGHTINGS_SCHEMA)
               .option("maxFilesPerTrigger", int(max_files_per_batch)))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    stream = renamed(reader.parquet(landing_dir)).select(*INGEST_COLUMNS)
-    # Few tasks write to each partition folder; salted, so that a busy one still gets several.
-    stream = stream.repartition("obs_month", "state_code", F.pmod(F.xxhash64("obs_id"), F.lit(8)))
+    return reader.parquet(landing_dir)
+
+
+def ingest_new_files(spark: SparkSession, landing_dir: str, target_dir: str,
+                     checkpoint_dir: str, max_files_per_batch: int = 64,
+                     file_glob: str | None = None, timeout_s: float | None = None,
+                     partition_by: tuple[str, ...] = ("obs_month", "state_code")) -> None:
+    """Process every file not yet ingested, in bounded batches, then stop."""
+    files = sighting_files(spark, landing_dir, max_files_per_batch, file_glob)
+    stream = renamed(files).select(*INGEST_COLUMNS)
+    if partition_by:
+        # Few tasks write to each partition folder; salted, so that a busy one still gets several.
+        stream = stream.repartition(*partition_by, F.pmod(F.xxhash64("obs_id"), F.lit(8)))
     query = (stream.writeStream.format("parquet")
              .option("path", target_dir)
              .option("checkpointLocation", checkpoint_dir)
-             .partitionBy("obs_month", "state_code")
+             .partitionBy(*partition_by)
              .outputMode("append")
              .trigger(availableNow=True)
              .start())

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from flocklens.functions import counts
-from flocklens.operators import grids, hexmap, regions, rollups, rows, sql
-from flocklens.plans import maps, views
+from flocklens.operators import grids, hexmap, regions, rollups, rows, seasons, sql
+from flocklens.plans import ingest, maps, views
 from flocklens.sources import manifest
 from flocklens.sources.tables import read_sightings, read_table
 from tests.conftest import duck, frames_equal
@@ -93,6 +93,9 @@ JOBS = {
     "hex_density": (maps.hex_density, hexmap.HEX_DENSITY_SQL),
     "hex_scores": (maps.hex_scores, hexmap.HEX_SCORES_SQL),
     "hex_outlines": (maps.hex_outlines, hexmap.HEX_OUTLINES_SQL),
+    "season_shift": (views.season_shift, seasons.SEASON_SHIFT_SQL),
+    "period_footprints": (maps.period_footprints, grids.PERIOD_FOOTPRINTS_SQL),
+    "ingest_reconciliation": (ingest.ingest_reconciliation, manifest.INGEST_RECONCILIATION_SQL),
     "national_hex_map": (maps.national_hex_map, hexmap.NATIONAL_HEX_MAP_SQL),
 }
 
