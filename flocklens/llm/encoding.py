@@ -2,18 +2,25 @@
 
 A single space between two other characters always starts a new word for the
 tokenizers used here, so a text can be cut there and each piece encoded by
-itself.  Pieces repeat, so almost all of them come from a cache; the tokenizer
-only sees new ones.  Texts where the cut isn't safe (runs of white space,
-special-token strings) are encoded whole.
+itself.  Many texts are cut at once and every distinct piece among them is
+encoded once; frequent pieces are kept for later texts.  Texts where the cut isn't
+safe (runs of white space, special-token strings) are encoded whole.
 """
 
 from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+CHUNK_BYTES = 24 << 20  # texts cut into pieces at a time; a longer text is a chunk of its own
+
 # How byte-level tokenizers split text into words when their file names no pattern.
 BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                     r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -22,6 +29,8 @@ BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
+_NEW = object()  # marks a piece that isn't kept yet
+
 _ENCODERS: dict[tuple[str, int], "Encoder"] = {}
 
 
@@ -33,27 +42,6 @@ def encoder(path: str, cache_entries: int = 300_000) -> "Encoder":
     return _ENCODERS[key]
 
 
-class _Pieces(dict):
-    """Ids of a piece as bytes; None for a piece that can't stand alone."""
-
-    def __init__(self, owner: "Encoder", lead: str):
-        super().__init__()
-        self.owner, self.lead = owner, lead
-
-    def __missing__(self, piece: str) -> bytes | None:
-        owner = self.owner
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            ids = None
-        else:
-            text = self.lead + piece
-            if owner.normalize:
-                text = owner.normalize(text)
-            ids = b"".join(map(owner.words.__getitem__, owner.split(text)))
-        if len(self) < owner.cache_entries:
-            self[piece] = ids
-        return ids
-
-
 class _Words(dict):
     """Ids of one word of the tokenizer's word pattern."""
 
@@ -88,18 +76,59 @@ class Encoder:
         self.id_bytes = id_bytes(self.tokenizer.get_vocab_size())
         self.typecode = "H" if self.id_bytes == 2 else "I"
         self.words = _Words(self)
-        self.first, self.rest = _Pieces(self, ""), _Pieces(self, " ")
-
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if not any(s in text for s in self.special):
-            pieces = text.split(" ")
-            head = self.first[pieces[0]]
-            parts = [head, *map(self.rest.__getitem__, pieces[1:])]
-            if None not in parts:
-                return b"".join(parts)
-        return self.whole(text)
+        self.pieces: dict[str, bytes | None] = {}
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, in order; a null text has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        chunk = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
+        for a, b in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]):
+            if b > a:
+                yield from self._encode_chunk(texts.slice(a, b - a))
+
+    def _encode_chunk(self, texts: pa.Array) -> Iterator[bytes]:
+        cut = pc.split_pattern(texts, " ")
+        bounds = cut.offsets.to_numpy()
+        coded = cut.values.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        counts = np.bincount(codes, minlength=len(coded.dictionary))
+        known = self._known(coded.dictionary.to_pylist(), (counts > 1).tolist())
+        # Taken in the order of the texts, the ids of all pieces lie one after the other.
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:]
+        joined = memoryview(ids.buffers()[2] or b"")
+        unsafe = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])
+        first, last = bounds[:-1] + 1, bounds[1:]
+        whole = unsafe[last] > unsafe[first]
+        for special in self.special:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        heads = self._encode_pieces(cut.values.take(pa.array(bounds[:-1])).to_pylist(), "")
+        for k, (head, a, b, all_at_once) in enumerate(zip(
+                heads, ends[first].tolist(), ends[last].tolist(), whole.tolist())):
+            if all_at_once or head is None:
+                yield self.whole(texts[k].as_py())
+            else:
+                yield head + joined[a:b]
+
+    def _known(self, pieces: list[str], frequent: list[bool]) -> list[bytes | None]:
+        """Ids of pieces that follow a space; the frequent ones are kept."""
+        known = [self.pieces.get(p, _NEW) for p in pieces]
+        new = [k for k, ids in enumerate(known) if ids is _NEW]
+        for k, ids in zip(new, self._encode_pieces([pieces[k] for k in new], " ")):
+            known[k] = ids
+            if frequent[k] and len(self.pieces) < self.cache_entries:
+                self.pieces[pieces[k]] = ids
+        return known
+
+    def _encode_pieces(self, pieces: list[str], lead: str) -> list[bytes | None]:
+        """Ids of each piece after ``lead``; None for a piece that can't stand alone."""
+        safe = [p != "" and p == p.strip() and "\0" not in p for p in pieces]
+        texts = [lead + p for p, ok in zip(pieces, safe) if ok]
+        if self.normalize and texts:
+            texts = self.normalize("\0".join(texts)).split("\0")
+        word_ids, split = self.words.__getitem__, self.split
+        ids = (b"".join(map(word_ids, split(text))) for text in texts)
+        return [next(ids) if ok else None for ok in safe]
 
     def whole(self, text: str) -> bytes:
         return array(self.typecode,

@@ -42,8 +42,8 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int,
     part, seen = TaskContext.get().partitionId(), Counter()
     for batch in batches:
         rows = []
-        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-            ids = encode.encode(text) + end
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1))):
+            ids += end
             total = len(ids) // width
             for start in range(0, total, room):
                 piece = ids[start * width:(start + room) * width]

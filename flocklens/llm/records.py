@@ -80,8 +80,8 @@ def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
                 files.create_dir(root, recursive=True)
                 out = files.open_output_stream(f"{root}/{name}")
             doc_ids, offsets, sizes, counts, firsts = batch.column(0).to_pylist(), [], [], [], []
-            for doc_id, text in zip(doc_ids, batch.column(1).to_pylist()):
-                ids = encode.encode(text) + end
+            for doc_id, ids in zip(doc_ids, encode.encode_all(batch.column(1))):
+                ids += end
                 record = frame(doc_id, ids, encode.id_bytes)
                 out.write(record)
                 offsets.append(offset)
