@@ -179,8 +179,6 @@ def period_overview(spark: SparkSession, tables_dir: str, date=None, grain: str
     """
     s = _s(spark, tables_dir)
     d = date or defaults.busiest_day(s)
-    if grain not in ("month", "day"):
-        raise ValueError("grain must be 'month' or 'day'")
     # The period's rows are a slice of the table: written once, read three times.
     raw = materialize(_period_raw(s, d, grain))
     root = out_dir or publish_dir(spark, "period_overview")
@@ -195,6 +193,8 @@ def period_overview(spark: SparkSession, tables_dir: str, date=None, grain: str
 def _period_raw(s: DataFrame, d, grain: str) -> DataFrame:
     from flocklens.functions.dates import as_date
 
+    if grain not in ("month", "day"):
+        raise ValueError("grain must be 'month' or 'day'")
     day = as_date(d)
     od = F.col("observation_date")
     if grain == "day":
@@ -206,23 +206,27 @@ def _period_raw(s: DataFrame, d, grain: str) -> DataFrame:
 
 
 def species_highlight(spark: SparkSession, tables_dir: str, species: str | None = None,
-                      primary_id=None, out_dir: str | None = None) -> DataFrame:
+                      primary_id=None, out_dir: str | None = None, date=None,
+                      grain: str = "month") -> DataFrame:
     """Everything shown when a species is picked, published as four datasets.
 
     Its footprint on the abundance map, its regions ranked, its seasonal
-    curve and the flagged rows.  Returns one row per dataset.
+    curve and the flagged rows.  With ``date``, all but the seasonal curve cover
+    only that calendar month or day.  Returns one row per dataset.
     """
     s = _s(spark, tables_dir)
     name = species if species is not None else defaults.top_species(s)
-    pid = primary_id if primary_id is not None else defaults.first_report(s, name)
+    flagged = s if date is None else _period_raw(s, date, grain)
+    pid = primary_id if primary_id is not None else defaults.first_report(flagged, name)
     root = out_dir or publish_dir(spark, "species_highlight")
     # The species' rows, written once, feed its footprint, regions and curve.
     picked = materialize(s.filter(F.col("common_name") == F.lit(name)))
+    shown = picked if date is None else _period_raw(picked, date, grain)
     parts = {
-        "footprint": grids.species_footprint(picked, name, pid),
-        "ranked_states": rollups.ranked_states(rollups.species_state_totals(picked), name),
+        "footprint": grids.species_footprint(shown, name, pid),
+        "ranked_states": rollups.ranked_states(rollups.species_state_totals(shown), name),
         "seasonal_series": rollups.seasonal_series(rollups.species_month_totals(picked), name),
-        "flagged_rows": rows.flag_selection(s, pid),
+        "flagged_rows": rows.flag_selection(flagged, pid),
     }
     return _publish_parts(spark, root, parts)
 

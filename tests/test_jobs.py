@@ -91,6 +91,16 @@ def test_period_and_highlight_bundles(spark, odd):
     assert h["flagged_rows"] == read_sightings(spark, odd).count()
 
 
+def test_highlight_follows_the_period(spark, golden, monkeypatch):
+    monkeypatch.setattr(views, "read_sightings", lambda *_: golden)
+    out = _out()
+    views.species_highlight(spark, "", "American Robin", 1, out, date="2024-05-15")
+    cells = spark.read.parquet(f"{out}/footprint").collect()
+    assert [(r["count"], r["reports"], r["is_primary"]) for r in cells] == [(5.0, 2, True)]
+    months = spark.read.parquet(f"{out}/seasonal_series").collect()
+    assert len(months) == 1 and spark.read.parquet(f"{out}/flagged_rows").count() == 2
+
+
 def test_point_drilldown_uses_clicked_region(spark, odd):
     got = drill.point_drilldown(spark, odd)
     assert got.filter("size < 2 or size > 14").count() == 0
