@@ -171,11 +171,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """Each obs_id's row with the latest ``last_edited``, and how many versions it has.
 
     Copies of a version are merged first, so a report repeated without end costs
-    one row per task.
+    one row per task.  A version without an edit time counts as the oldest.
     """
     row = F.struct(*versions.columns)
     once = versions.groupBy("obs_id", "last_edited").agg(F.first(row).alias("_row"))
-    return once.groupBy("obs_id").agg(F.max_by("_row", "last_edited").alias("_row"),
+    # max_by skips rows whose order is null; a struct never is.
+    return once.groupBy("obs_id").agg(F.max_by("_row", F.struct("last_edited")).alias("_row"),
                                       F.count(F.lit(1)).alias("versions")).select("_row.*", "versions")
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from flocklens.operators import audit, drilldown, regions
+from flocklens.operators import audit, drilldown, regions, rows
 from flocklens.plans import datasets, drill, ingest, maps
 from flocklens.sources.tables import SIGHTINGS_SCHEMA, read_sightings, read_table
 from tests.conftest import GOLDEN, frames_equal
@@ -55,6 +55,15 @@ def test_latest_version_wins_whatever_the_order(spark):
     assert ingest.current_sightings(spark, tables, state).exceptAll(got).count() == 0
 
 
+def test_reports_without_an_edit_time_are_kept(spark):
+    # Made-up versions: the first report never has an edit time, the second has one once.
+    versions = spark.createDataFrame(
+        [(1, "Robin", None), (2, "Wren", None), (2, "Winter Wren", dt.datetime(2024, 1, 3))],
+        "obs_id long, common_name string, last_edited timestamp")
+    found = {tuple(r) for r in rows.latest_versions(versions).drop("last_edited").collect()}
+    assert found == {(1, "Robin", 1), (2, "Winter Wren", 2)}
+
+
 def test_region_drilldown_is_the_same_from_copy_and_source(spark, odd):
     s = read_sightings(spark, odd)
     copy, out = f"{_folder()}/copy", f"{_folder()}/rows"
