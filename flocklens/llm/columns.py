@@ -7,6 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.operators.common import materialize
+
+ROW_KEY = "row_key"
+
 
 def filtered(docs: DataFrame, added: list[str],
              rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -17,3 +21,12 @@ def filtered(docs: DataFrame, added: list[str],
     aside = {c: f"caller's {c}" for c in docs.columns if c in added}
     kept = rule(docs.withColumnsRenamed(aside))
     return kept.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """A written copy of ``docs`` in which every row has a number of its own.
+
+    The numbers depend on how the rows are dealt to tasks, so only a written
+    copy gives all its readers the same ones.
+    """
+    return materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))

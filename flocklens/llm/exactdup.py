@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.llm.columns import ROW_KEY, filtered, with_row_key
 from flocklens.operators.common import materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -37,23 +38,17 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Which document stands for each one: doc_id, keep_id, group_size, kept, text_sha256.
-
-    Texts are equal when they are identical without their ASCII white space.
-    Of equal texts the longest original stays, then the smallest ``doc_id``.
-    A null text counts as empty.  Rows that repeat an id are counted one by
-    one and kept or dropped together; a null id is the last choice.
-    """
+def _groups(docs: DataFrame, *row_key: str) -> DataFrame:
+    """Each row's id, key and digest with the size and ``best`` row of its group."""
     text = F.coalesce(F.col("text"), F.lit(""))
     plain = without_white_space(text)
     rows = materialize(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("doc_id").cast("long").alias("doc_id"), *row_key,
         F.length(text).alias("n"), F.length(plain).alias("plain_n"),
         F.unhex(F.sha2(plain.cast("binary"), 256)).alias("digest"),
         (F.spark_partition_id() % FIRST_RUNS).alias("run")))
     best = F.struct((-F.col("n")).alias("n"), F.col("doc_id").isNull().alias("unnamed"),
-                    F.col("doc_id").alias("id"))
+                    F.col("doc_id").alias("id"), *row_key)
     merged = (rows.groupBy("run", "digest", "plain_n")
               .agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("group_size")))
     runs = FIRST_RUNS
@@ -62,13 +57,32 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         merged = (merged.withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
                   .groupBy("run", "digest", "plain_n")
                   .agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size")))
-    return (rows.join(merged.drop("run"), ["digest", "plain_n"])
-            .select("doc_id", F.col("best.id").alias("keep_id"), "group_size",
-                    F.col("doc_id").eqNullSafe(F.col("best.id")).alias("kept"),
-                    F.lower(F.hex("digest")).alias("text_sha256")))
+    return rows.join(merged.drop("run"), ["digest", "plain_n"])
+
+
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """Which document stands for each one: doc_id, keep_id, group_size, kept, text_sha256.
+
+    Texts are equal when they are identical without their ASCII white space.
+    Of equal texts the longest original stays, then the smallest ``doc_id``.
+    A null text counts as empty.  Rows that repeat an id are counted one by
+    one and marked alike; a null id is the last choice.
+    """
+    return _groups(docs).select(
+        "doc_id", F.col("best.id").alias("keep_id"), "group_size",
+        F.col("doc_id").eqNullSafe(F.col("best.id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document stands for its group, with all their columns."""
-    dropped = exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of each group of equal texts, with all columns of ``docs``.
+
+    Rows are told apart by a key of their own, so null or repeated ids neither
+    take other texts with them nor keep copies.
+    """
+    def one_per_group(docs: DataFrame) -> DataFrame:
+        keyed = with_row_key(docs)
+        dropped = _groups(keyed, ROW_KEY).where(F.col(ROW_KEY) != F.col(f"best.{ROW_KEY}"))
+        return keyed.join(dropped.select(ROW_KEY), ROW_KEY, "left_anti")
+
+    return filtered(docs, [ROW_KEY], one_per_group)

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.llm.columns import ROW_KEY, filtered, with_row_key
 from flocklens.llm.components import connected_components
 from flocklens.llm.words import split_words
 from flocklens.operators.common import materialize
@@ -221,6 +222,21 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, threshold: float = TH
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all columns of ``docs``."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of each group of near duplicates, with all columns of ``docs``.
+
+    The row with the smallest id stays, a null id only if there is no other.
+    Rows are told apart by a key of their own, so null or repeated ids neither
+    take other texts with them nor keep copies.
+    """
+    def one_per_group(docs: DataFrame) -> DataFrame:
+        keyed = with_row_key(docs)
+        found = near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+        grouped = materialize(found.where("n_links > 0")
+                              .select(F.col("doc_id").alias(ROW_KEY), "class_id")
+                              .join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY))
+        best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))
+        kept = grouped.groupBy("class_id").agg(best[ROW_KEY].alias(ROW_KEY))
+        dropped = grouped.select(ROW_KEY).join(kept, ROW_KEY, "left_anti")
+        return keyed.join(dropped, ROW_KEY, "left_anti")
+
+    return filtered(docs, [ROW_KEY], one_per_group)
