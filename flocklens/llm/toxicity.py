@@ -1,8 +1,9 @@
 """Toxic passages of documents, by maximum-scoring segments over word log-odds.
 
 Words and their prefixes get log-odds of standing in a document labelled toxic,
-with the whole corpus as Dirichlet prior.  Words without a strong, significant
-lean share one slightly negative score.  A linear scan finds every maximal
+with the whole corpus as Dirichlet prior.  A likelihood ratio tells which leans
+are significant, also for words that no clean document has; words without one
+share one slightly negative score.  A linear scan finds every maximal
 segment of high score.  Chance alone gives the best segment of a clean text of
 n words a score that grows with log n, so scores are compared with that, and a
 logistic curve fitted on labelled documents turns the result into a probability.
@@ -29,7 +30,6 @@ from flocklens.operators.common import materialize
 PREFIXES = range(3, 9)  # characters; stems show more often than whole words
 PRIOR_SHARE = 0.01  # weight of the prior against the labelled words
 MIN_Z = 4.0
-MIN_LOG_ODDS = 3.0
 MAX_LABELS = 50_000  # labelled documents used for fitting, picked by a hash of their id
 REJECT_FROM = 0.7
 WORD_CACHE = 200_000
@@ -57,11 +57,8 @@ class _WordScores(dict):
 
     def __missing__(self, word: bytes) -> float:
         text, get = word.decode(errors="replace"), self.features.get
-        score = get("=" + text, 0.0)
-        for k in PREFIXES:
-            if len(text) < k:
-                break
-            score = max(score, get(text[:k], 0.0))
+        known = [get("=" + text), *(get(text[:k]) for k in PREFIXES if k <= len(text))]
+        score = max((s for s in known if s is not None), default=0.0)
         if len(self) < WORD_CACHE:
             self[word] = score
         return score
@@ -71,8 +68,8 @@ def maximal_segments(places: list[int], scores: list[float],
                      neutral: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments, as start, end (exclusive) and score.
 
-    ``places`` are the positions with a positive score; every other position
-    scores ``neutral``.  Runs in linear time.
+    ``places`` are the positions with a score of their own; every other
+    position scores ``neutral``.  Runs in linear time.
     """
     found: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, start, end, link
     total, last = 0.0, -1
@@ -80,6 +77,8 @@ def maximal_segments(places: list[int], scores: list[float],
         total += neutral * (place - last - 1)
         low, high, start, end = total, total + score, place, place + 1
         total, last = high, place
+        if score <= 0:
+            continue
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][0] >= low:
@@ -134,6 +133,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
+def _count_scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """How often words with a score of their own stand in toxic and clean documents."""
+    scores = _WordScores(shared.value)
+    for batch in batches:
+        known = np.array([scores[w] != 0 for w in batch.column(0).cast(pa.binary()).to_pylist()], bool)
+        yield pa.record_batch([pa.array([int(c.to_numpy(zero_copy_only=False)[known].sum())], pa.int64())
+                               for c in batch.columns[1:]], ["toxic", "clean"])
+
+
 def _excesses(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     model = shared.value
     scores = _WordScores(model.features)
@@ -190,21 +198,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return F.log((F.col(count) + prior) / (F.lit(total + weight) - F.col(count) - prior))
 
     lean = log_odds("toxic", n_toxic) - log_odds("clean", n_clean)
-    spread = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+
+    def surprise(count: str, total: int) -> Column:
+        expected = (F.col("toxic") + F.col("clean")) * F.lit(total / (n_toxic + n_clean))
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
+
+    ratio = 2 * (surprise("toxic", n_toxic) + surprise("clean", n_clean))
     leaning = (words.select(F.explode(F.array_compact(F.concat(
         F.array(F.concat(F.lit("="), "word")), prefixes))).alias("feature"), "n", "toxic", "clean")
         .groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("n", "toxic", "clean")))
-        .where("toxic > 0")
-        .select("feature", lean.alias("lean"), (lean / spread).alias("z"))
-        .where((F.col("z") >= MIN_Z) & (F.col("lean") >= MIN_LOG_ODDS)))
+        .where("toxic + clean > 0").where(ratio >= MIN_Z ** 2)
+        .select("feature", lean.alias("lean")))
     features = {r["feature"]: r["lean"] for r in leaning.collect()}
 
     # Neutral words as one class: their share among the labelled toxic and clean words.
-    table = F.array(*(F.lit(f) for f in features)) if features else F.array().cast("array<string>")
-    hit = F.arrays_overlap(F.array_compact(F.concat(F.array(F.concat(F.lit("="), "word")),
-                                                    prefixes)), table)
-    in_toxic, in_clean = (x or 0 for x in words.where("toxic + clean > 0").where(hit).agg(
-        F.sum("toxic"), F.sum("clean")).first())
+    table = spark.sparkContext.broadcast(features)
+    in_toxic, in_clean = (x or 0 for x in words.where("toxic + clean > 0")
+                          .select("word", "toxic", "clean")
+                          .mapInArrow(partial(_count_scored, shared=table), "toxic long, clean long")
+                          .agg(F.sum("toxic"), F.sum("clean")).first())
     neutral = min(-1e-3, math.log((1 - in_toxic / (n_toxic + 1)) / (1 - in_clean / (n_clean + 1))))
     model = ToxicityModel(features, neutral)
     shared = spark.sparkContext.broadcast(model)
