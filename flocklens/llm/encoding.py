@@ -12,14 +12,15 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-CHUNK_BYTES = 24 << 20  # texts cut into pieces at a time; a longer text is a chunk of its own
+from flocklens.llm.slices import slices
+
+CACHE_ENTRIES = 150_000  # of words and of pieces, each about 120 bytes
 
 # How byte-level tokenizers split text into words when their file names no pattern.
 BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -31,17 +32,6 @@ BYTE_CHARS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in
 
 _NEW = object()  # marks a piece that isn't kept yet
 
-_ENCODERS: dict[tuple[str, int], "Encoder"] = {}
-
-
-def encoder(path: str, cache_entries: int = 300_000) -> "Encoder":
-    """This process's encoder for a tokenizer file, loaded on first use."""
-    key = (path, cache_entries)
-    if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(path, cache_entries)
-    return _ENCODERS[key]
-
-
 class _Words(dict):
     """Ids of one word of the tokenizer's word pattern."""
 
@@ -60,10 +50,11 @@ class _Words(dict):
 class Encoder:
     """Token ids of texts as packed little-endian integers of ``id_bytes`` bytes.
 
-    Two-byte ids when the vocabulary fits them, else four-byte ids.
+    Two-byte ids when the vocabulary fits them, else four-byte ids.  A task makes
+    its own encoder, so its caches don't outlive it in a reused worker.
     """
 
-    def __init__(self, path: str, cache_entries: int):
+    def __init__(self, path: str, cache_entries: int = CACHE_ENTRIES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -80,11 +71,9 @@ class Encoder:
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, in order; a null text has none."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        chunk = np.cumsum(pc.binary_length(texts).to_numpy()) // CHUNK_BYTES
-        for a, b in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]):
-            if b > a:
-                yield from self._encode_chunk(texts.slice(a, b - a))
+        for a, b in slices(texts):
+            yield from self._encode_chunk(
+                texts.slice(a, b - a).cast(pa.large_string()).fill_null(""))
 
     def _encode_chunk(self, texts: pa.Array) -> Iterator[bytes]:
         cut = pc.split_pattern(texts, " ")

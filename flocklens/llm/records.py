@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flocklens.llm.encoding import encoder
+from flocklens.llm.encoding import Encoder
 from flocklens.llm.storage import open_storage
 from flocklens.operators.common import materialize
 
@@ -69,7 +69,7 @@ def unframe(record: bytes) -> tuple[int | None, int, bytes]:
 
 def _write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
                 end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer)
+    encode = Encoder(tokenizer)
     end = end_id.to_bytes(encode.id_bytes, "little")
     files, root = open_storage(folder)
     name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.records"

@@ -123,6 +123,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     overlap; those of different kinds may.  A null or empty text has none.
     Repeated rows are searched each by themselves.
     """
+    docs = docs.select("doc_id", "text")
     indexed = tuple(r for r in rules if r.words)
     wanted = set().union(*(g for r in indexed for g in trigram_query(r)))
     found = materialize(candidates(posting_lists(docs, wanted), indexed)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flocklens.llm.columns import filtered
+from flocklens.llm.slices import slices
 from flocklens.llm.words import split_words
 from flocklens.operators.common import materialize
 
@@ -38,6 +39,9 @@ _SEGMENT = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.f
 _SEGMENT_TYPE = T.ArrayType(T.StructType([
     T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
     T.StructField("score", T.DoubleType())]))
+_SCORED = pa.struct([("toxicity", pa.float64()), ("toxic_segments", pa.list_(_SEGMENT))])
+_SCORED_TYPE = T.StructType([T.StructField("toxicity", T.DoubleType()),
+                             T.StructField("toxic_segments", _SEGMENT_TYPE)])
 
 
 @dataclass
@@ -108,6 +112,12 @@ def _segments(text: bytes | None, scores: _WordScores,
     return len(words), maximal_segments(places.tolist(), values[places].tolist(), neutral)
 
 
+def _texts(column: pa.Array) -> Iterator[bytes | None]:
+    """The texts as UTF-8, of which few are in memory at once."""
+    return (text for a, b in slices(column)
+            for text in column.slice(a, b - a).cast(pa.large_binary()).to_pylist())
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents each word stands: all, labelled toxic, labelled clean."""
     counts = {None: Counter(), 1: Counter(), 0: Counter()}
@@ -125,8 +135,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             c.clear()
 
     for batch in batches:
-        for text, label in zip(batch.column(0).cast(pa.binary()).to_pylist(),
-                               batch.column(1).to_pylist()):
+        for text, label in zip(_texts(batch.column(0)), batch.column(1).to_pylist()):
             counts[label].update(set(split_words(text)))
         if sum(map(len, counts.values())) > 2 * WORD_CACHE:
             yield from flush()
@@ -147,7 +156,7 @@ def _excesses(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBa
     scores = _WordScores(model.features)
     for batch in batches:
         out = []
-        for text in batch.column(0).cast(pa.binary()).to_pylist():
+        for text in _texts(batch.column(0)):
             n_words, segments = _segments(text, scores, model.neutral)
             out.append(excess(segments, n_words))
         yield pa.record_batch([pa.array(out, pa.float64()), batch.column(1)], ["excess", "toxic"])
@@ -175,7 +184,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     prior counts the words of all documents.  Without labels of both kinds the
     model finds nothing toxic.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     picked = (labels.where("toxic in (0, 1) and doc_id is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELS))
@@ -228,21 +237,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+def _score(columns: Iterator[pa.Array], shared) -> Iterator[pa.Array]:
     model = shared.value
     scores = _WordScores(model.features)
-    for batch in batches:
-        chances, found = [], []
-        for text in batch.column("text").cast(pa.binary()).to_pylist():
+    for column in columns:
+        found = []
+        for text in _texts(column):
             n_words, segments = _segments(text, scores, model.neutral)
             x = model.slope * excess(segments, n_words) + model.offset
-            chances.append(1 / (1 + math.exp(-max(-30.0, min(30.0, x)))))
-            found.append([{"start": a, "end": b, "score": s} for a, b, s in segments
-                          if s > math.log(n_words + 1)])
-        for name, column in (("toxicity", pa.array(chances, pa.float64())),
-                             ("toxic_segments", pa.array(found, pa.list_(_SEGMENT)))):
-            batch = batch.set_column(batch.schema.get_field_index(name), name, column)
-        yield batch
+            found.append({"toxicity": 1 / (1 + math.exp(-max(-30.0, min(30.0, x)))),
+                          "toxic_segments": [{"start": a, "end": b, "score": s} for a, b, s in segments
+                                             if s > math.log(n_words + 1)]})
+        yield pa.array(found, _SCORED)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -250,13 +256,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Segments are those that chance is unlikely to give in a text of that
     length.  A null or empty text gets the lowest score; columns of ``docs``
-    with one of the two names are replaced.
+    with one of the two names are replaced.  Only texts are sent to Python, and
+    only scores come back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    wide = (docs.withColumn("toxicity", F.lit(None).cast("double"))
-            .withColumn("toxic_segments", F.lit(None).cast(_SEGMENT_TYPE)))
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in wide.schema])
-    return wide.mapInArrow(partial(_score, shared=shared), schema)
+
+    @F.arrow_udf(_SCORED_TYPE)
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _score(texts, shared)
+
+    scored = docs.withColumn("toxicity", score("text"))
+    return scored.withColumns({"toxicity": F.col("toxicity.toxicity"),
+                               "toxic_segments": F.col("toxicity.toxic_segments")})
 
 
 def held_out(doc_id: Column) -> Column:
