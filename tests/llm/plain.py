@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 
@@ -100,3 +101,70 @@ def url_verdict(url: str | None, rules: list[tuple[str, str, str]]):
     best = min(((-len(h + p), h + p, v) for h, p, v in rules
                 if (host == h or host.endswith("." + h)) and path.startswith(p)), default=None)
     return host, path, best[1] if best else None, best[2] if best else "allow"
+
+
+def vector_codes(rows, parts: int, entries: int, rounds: int):
+    """Code and error by vec_id, and the codebooks, all distances computed one by one."""
+    whole = {v: [math.floor(256 * x) for x in vector] for v, vector in rows
+             if vector and all(x is not None and math.isfinite(x) for x in vector)}
+    width = len(next(iter(whole.values()))) // parts
+    cut = {v: [c[p * width:(p + 1) * width] for p in range(parts)] for v, c in whole.items()}
+    books = [[cut[v][p] for v in sorted(cut)[:entries]] for p in range(parts)]
+
+    def nearest(part, book):
+        return min((sum((a - b) ** 2 for a, b in zip(part, entry)), k) for k, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            own = [[] for _ in book]
+            for v in cut:
+                own[nearest(cut[v][p], book)[1]].append(cut[v][p])
+            books[p] = [[sum(c) // len(c) for c in zip(*o)] if o else e for o, e in zip(own, book)]
+    found = {v: [nearest(c[p], books[p]) for p in range(parts)] for v, c in cut.items()}
+    return {v: ("".join(f"{k:02x}" for _, k in f), sum(d for d, _ in f)) for v, f in found.items()}, books
+
+
+def repaired(rows: list[tuple[int | None, str, str]]):
+    """Faults, cost, audit and digest of one conversation, by trying every edit at every turn."""
+    rows = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
+    turns = [t for t, _, _ in rows if t is not None]
+    gaps = max(turns) - min(turns) + 1 - len(set(turns)) if turns else 0
+    faults, seen = [], set()
+    for _, role, text in rows:
+        end = text.rstrip(" \t\n\x0b\f\r")
+        faults.append("blank" if not end else "duplicate" if (role, text) in seen
+                      else "truncated" if end[-1] not in ".!?" else None)
+        seen.add((role, text))
+    initials = [r[:1] for _, r, _ in rows]
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+    # best[state]: cost, edits and lines from here to the end; states are the initials so far.
+    following = {"": "su", "s": "u", "u": "a", "a": "u"}
+    names = {"u": "user", "a": "assistant"}
+
+    def with_inserts(best):
+        for _ in range(3):
+            for state in following:
+                for role in following[state].replace("s", ""):
+                    cost, audit, lines = best[role]
+                    best[state] = min(best[state], (cost + 2, "I" + audit, [names[role] + ":"] + lines))
+        return best
+
+    never = (10 ** 9, "", [])
+    best = with_inserts({"": (0, "", []), "a": (0, "", []), "s": never, "u": never})
+    for (_, role, text), fault in zip(reversed(rows), reversed(faults)):
+        now = {}
+        for state in following:
+            options = [(best[state][0] + 3, "D" + best[state][1], best[state][2])]
+            for then in following[state]:
+                if fault in (None, "truncated"):
+                    cost, audit, lines = best[then]
+                    cost += fault == "truncated"
+                    if role[:1] == then:
+                        options.append((cost, "K" + audit, [f"{role}:{text}"] + lines))
+                    if then != "s":
+                        options.append((cost + 2, "R" + audit, [f"{names[then]}:{text}"] + lines))
+            now[state] = min(options)
+        best = with_inserts(now)
+    cost, audit, lines = best[""]
+    return (gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")), illegal, cost, audit,
+            hashlib.sha256("\n".join(lines).encode()).hexdigest())
