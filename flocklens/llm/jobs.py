@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flocklens.llm import (article, chat, contamination, exactdup, neardup, packing, records,
-                           secret_scan, toxicity, urls)
+from flocklens.llm import (article, chat, contamination, exactdup, neardup, packing, personal_data,
+                           records, secret_scan, toxicity, urls, vector_codes)
 from flocklens.session import shared_dir
 
 RECORD_TOKENIZER, RECORD_END = "byte_bpe_50k.json", 2
@@ -117,3 +117,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stands for each one among its exact copies."""
     return exactdup.exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and locate the personal data of every document."""
+    docs = table(spark, tables_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
+    certain = F.filter("personal_data", lambda s: ~s["inferred"])
+    return found.select(
+        "doc_id", *(F.size(F.filter("personal_data", lambda s, k=k: ~s["inferred"] & (s["kind"] == k)))
+                    .cast("long").alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(personal_data.spans_text(certain).cast("binary"), 256).alias("base_sha256"),
+        personal_data.spans_text(F.col("personal_data")).alias("spans"))
+
+
+def vector_code_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress all vectors; each row has its code, its error and that of its label."""
+    found = vector_codes.compress_vectors(table(spark, tables_dir, "embeddings"))
+    return vector_codes.with_label_error(found.rows).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(found.codebooks)).alias("codebooks_sha256"))

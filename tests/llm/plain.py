@@ -168,3 +168,22 @@ def repaired(rows: list[tuple[int | None, str, str]]):
     cost, audit, lines = best[""]
     return (gaps, *(faults.count(f) for f in ("blank", "duplicate", "truncated")), illegal, cost, audit,
             hashlib.sha256("\n".join(lines).encode()).hexdigest())
+
+
+PERSONAL = [re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+            re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+            re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")]
+
+
+def personal_data(text: str | None) -> list[tuple[int, int, int]]:
+    """Start, kind (e-mail, IP, card, phone) and end of what the patterns find."""
+    found = []
+    for kind, pattern in enumerate(PERSONAL):
+        for m in pattern.finditer(text or ""):
+            digits = re.sub("[^0-9]", "", m[0])
+            doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+            if (kind == 0 or kind == 1 and all(int(p) <= 255 for p in m[0].split("."))
+                    or kind == 2 and 14 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+                    or kind == 3 and 10 <= len(digits) <= 15):
+                found.append((m.start(), kind, m.end()))
+    return sorted(found)
