@@ -123,11 +123,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and locate the personal data of every document."""
     docs = table(spark, tables_dir, "documents")
     found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
-    certain = F.filter("personal_data", lambda s: ~s["inferred"])
+
+    def certain(*kinds: str) -> F.Column:
+        return F.filter("personal_data", lambda s: ~s["inferred"] & s["kind"].isin(*kinds))
+
     return found.select(
-        "doc_id", *(F.size(F.filter("personal_data", lambda s, k=k: ~s["inferred"] & (s["kind"] == k)))
-                    .cast("long").alias(f"n_{k}") for k in personal_data.KINDS),
-        F.sha2(personal_data.spans_text(certain).cast("binary"), 256).alias("base_sha256"),
+        "doc_id", *(F.size(certain(k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(personal_data.spans_text(certain(*personal_data.KINDS)).cast("binary"), 256)
+        .alias("base_sha256"),
         personal_data.spans_text(F.col("personal_data")).alias("spans"))
 
 
