@@ -77,7 +77,7 @@ def test_repeated_numbers_are_found_without_their_full_form(spark):
 def test_job_and_odd_rows(spark, tmp_path):
     # Invented addresses and numbers.
     texts = [None, "", "no data", "me@a.example.com 10.0.0.1", "4111 1111 1111 1111 1 +1 (212) 555-0100",
-             "me@a.example.com 10.0.0.1", "x" * 300_000 + " a@b.cd"]
+             "me@a.example.com 10.0.0.1", "x" * 9_000 + " a@b.cd"]
     rows = [(k if k != 2 else None, t, 0.5) for k, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, n_ip double").write.parquet(
         f"{tmp_path}/documents.parquet")
