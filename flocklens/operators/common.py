@@ -38,7 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Cuts the lineage (a lost executor recomputes from the written table, not
     from the source scan) and lets several consumers read a result that was
     computed once.  The table goes to a fresh folder under
-    ``spark.checkpoint.dir``.  Unlike ``DataFrame.checkpoint``, which
+    ``spark.checkpoint.dir``, packed tightly since it may stay for long.  Unlike ``DataFrame.checkpoint``, which
     computes the plan once to count it and again to save it, this runs the
     plan once.
     """
@@ -46,6 +46,6 @@ def materialize(df: DataFrame) -> DataFrame:
 
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
