@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -19,6 +20,7 @@ from flocklens.sources.fetch import path_exists
 from flocklens.sources.partitioned import partitioned_source_read as _partitioned_read
 from flocklens.sources.sinks import write_parquet
 from flocklens.sources.tables import read_export, read_sightings, read_table, table_path
+from flocklens.streaming import alerts
 from flocklens.streaming.ingest import (RENAMES, ingest_new_files as _ingest, ingested_table,
                                         renamed)
 from flocklens.streaming.refresh import refresh
@@ -196,3 +198,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def rare_species_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                        start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """One alert per rare species, region and season among reports edited since ``start``.
+
+    Running again with the same ``state_dir`` takes in only new files.
+    """
+    root = state_dir or publish_dir(spark, "rare_species_alerts")
+    landing, glob = _landing(spark, tables_dir)
+    history = read_sightings(spark, tables_dir).where(F.col("last_edited_date") < F.lit(start))
+    return alerts.rare_species_alerts(spark, landing, history, f"{root}/alerts", f"{root}/checkpoint",
+                                      start, file_glob=glob)
