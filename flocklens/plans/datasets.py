@@ -25,6 +25,23 @@ SORTED_BY = {"monthly_density_grid": ["month", "lat_bin", "lng_bin"],
              "species_list": ["species"]}
 
 
+_BUILT_BY = {"density_grid": grids.density_grid, "monthly_density_grid": grids.monthly_density_grid,
+             "species_state_totals": rollups.species_state_totals,
+             "species_month_totals": rollups.species_month_totals,
+             "state_month_totals": rollups.state_month_totals}
+
+
+def dataset(spark: SparkSession, tables_dir: str, name: str, published: str | None = None) -> DataFrame:
+    """One of the page-load datasets, for the charts and maps drawn from it.
+
+    ``published`` is a folder that :func:`dashboard_datasets` wrote.  Without it the
+    dataset is built from all sightings.
+    """
+    if published:
+        return spark.read.parquet(f"{published.rstrip('/')}/{name}")
+    return _BUILT_BY[name](read_sightings(spark, tables_dir))
+
+
 def _publish(spark: SparkSession, name: str, df: DataFrame, order_by=None,
              out_dir: str | None = None) -> DataFrame:
     path = out_dir or publish_dir(spark, name)

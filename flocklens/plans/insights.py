@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flocklens.functions.geometry import load_zones
-from flocklens.operators import grids, hexmap, hotspots, outliers, ranges, richness, tiles, trends
+from flocklens.operators import (companions, grids, hexmap, hotspots, nearest, outliers, ranges, richness,
+                                 tiles, trends)
 from flocklens.operators.common import materialize
 from flocklens.session import publish_dir
 from flocklens.sources.sinks import write_parquet
@@ -50,3 +51,14 @@ def species_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unusual_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports worth a second look, with the reason."""
     return outliers.unusual_reports(read_sightings(spark, tables_dir))
+
+
+def species_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Species seen on the same visits, compared with chance."""
+    return companions.species_together(read_sightings(spark, tables_dir))
+
+
+def nearest_reports(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The nearest reports to every position clicked on the map."""
+    return nearest.nearest_reports(read_table(spark, tables_dir, "lookup_points"),
+                                   read_sightings(spark, tables_dir), k)

@@ -1,4 +1,8 @@
-"""Map jobs: projection, hexagon layers, square grids and region lookups."""
+"""Map jobs: projection, hexagon layers, square grids and region lookups.
+
+Jobs over a whole grid take ``published``, a folder of published page-load
+datasets, and then read the grid from there instead of building it.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from flocklens.functions.geometry import load_zones
 from flocklens.operators import grids, hexmap, regions
 from flocklens.operators.common import materialize
 from flocklens.plans import defaults
+from flocklens.plans.datasets import dataset
 from flocklens.session import publish_dir
 from flocklens.sources.sinks import write_parquet
 from flocklens.sources.tables import read_sightings, read_table
@@ -32,26 +37,26 @@ def hex_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lng_bin", "lat_bin", "q", "r", "cx", "cy")
 
 
-def _national_hexes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    grid = grids.density_grid(read_sightings(spark, tables_dir))
+def _national_hexes(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    grid = dataset(spark, tables_dir, "density_grid", published)
     return materialize(hexmap.hex_density(grid, _zones(spark, tables_dir)))
 
 
-def hex_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hex_density(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """The national grid rolled into hexagons: reports and report-weighted flock."""
-    return _national_hexes(spark, tables_dir)
+    return _national_hexes(spark, tables_dir, published)
 
 
-def hex_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hex_scores(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Colour scores and scale bounds of the national hexagons."""
-    return hexmap.hex_scores(_national_hexes(spark, tables_dir)).select(
+    return hexmap.hex_scores(_national_hexes(spark, tables_dir, published)).select(
         "q", "r", "count", "avg_flock", "density_score", "flock_score",
         "min_count", "max_count", "min_flock", "max_flock")
 
 
-def hex_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hex_outlines(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Six vertices of every national hexagon."""
-    return hexmap.hex_outlines(_national_hexes(spark, tables_dir))
+    return hexmap.hex_outlines(_national_hexes(spark, tables_dir, published))
 
 
 def national_hex_map(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,15 +74,17 @@ def national_hex_map(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{root}/hexagons").select(*LAYER_COLUMNS)
 
 
-def month_grid_slice(spark: SparkSession, tables_dir: str, month: int = 5) -> DataFrame:
+def month_grid_slice(spark: SparkSession, tables_dir: str, month: int = 5,
+                     published: str | None = None) -> DataFrame:
     """The 0.1-degree grid of one month of year."""
-    monthly = grids.monthly_density_grid(read_sightings(spark, tables_dir))
+    monthly = dataset(spark, tables_dir, "monthly_density_grid", published)
     return grids.month_grid_slice(monthly, month)
 
 
-def monthly_hex_map(spark: SparkSession, tables_dir: str, month: int = 5) -> DataFrame:
+def monthly_hex_map(spark: SparkSession, tables_dir: str, month: int = 5,
+                    published: str | None = None) -> DataFrame:
     """Scored hexagons of one month of year's grid slice."""
-    cells = month_grid_slice(spark, tables_dir, month)
+    cells = month_grid_slice(spark, tables_dir, month, published)
     hexes = materialize(hexmap.hex_density(cells, _zones(spark, tables_dir)))
     return hexmap.map_layer(hexes)
 
@@ -141,15 +148,17 @@ def cells_in_region(spark: SparkSession, tables_dir: str, region_id: str | None
     return regions.cells_in_region(grid, regs, region_id)
 
 
-def region_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_density(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Reports and flock size per region from the 0.1-degree grid."""
-    grid = grids.density_grid(read_sightings(spark, tables_dir))
+    grid = dataset(spark, tables_dir, "density_grid", published)
     return regions.region_density(grid, read_table(spark, tables_dir, "regions"))
 
 
-def region_month_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_month_density(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Reports and flock size per region and month of year."""
-    grid = materialize(grids.monthly_density_grid(read_sightings(spark, tables_dir)))
+    grid = dataset(spark, tables_dir, "monthly_density_grid", published)
+    if not published:
+        grid = materialize(grid)
     return regions.region_month_density(grid, read_table(spark, tables_dir, "regions"))
 
 

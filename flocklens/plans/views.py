@@ -1,4 +1,8 @@
-"""Jobs behind the page's views: rows, table, charts, heat map and time slider."""
+"""Jobs behind the page's views: rows, table, charts, heat map and time slider.
+
+Charts and the heat map take ``published``, a folder of published page-load
+datasets.  With it they read a few small totals instead of all sightings.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from flocklens.operators import grids, rollups, rows, seasons, table_view
 from flocklens.operators.common import materialize
 from flocklens.operators.sql import DEFAULT_QUERY, query_sightings
 from flocklens.plans import defaults
+from flocklens.plans.datasets import dashboard_datasets, dataset
 from flocklens.session import publish_dir
 from flocklens.sources.sinks import read_delimited, write_delimited, write_parquet
 from flocklens.sources.tables import read_sightings
@@ -111,14 +116,16 @@ def state_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.state_list(_s(spark, tables_dir))
 
 
-def ranked_states(spark: SparkSession, tables_dir: str, species: str | None = None) -> DataFrame:
+def ranked_states(spark: SparkSession, tables_dir: str, species: str | None = None,
+                  published: str | None = None) -> DataFrame:
     """Regions of each species ranked by birds, with the peak."""
-    return rollups.ranked_states(rollups.species_state_totals(_s(spark, tables_dir)), species)
+    return rollups.ranked_states(dataset(spark, tables_dir, "species_state_totals", published), species)
 
 
-def region_top_species(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
+def region_top_species(spark: SparkSession, tables_dir: str, state: str | None = None,
+                       published: str | None = None) -> DataFrame:
     """Species of each region ranked by birds, with their share of the region."""
-    return rollups.region_top_species(rollups.species_state_totals(_s(spark, tables_dir)), state)
+    return rollups.region_top_species(dataset(spark, tables_dir, "species_state_totals", published), state)
 
 
 def species_region_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,9 +133,10 @@ def species_region_seasonality(spark: SparkSession, tables_dir: str) -> DataFram
     return rollups.species_region_seasonality(_s(spark, tables_dir))
 
 
-def seasonal_series(spark: SparkSession, tables_dir: str, species: str | None = None) -> DataFrame:
+def seasonal_series(spark: SparkSession, tables_dir: str, species: str | None = None,
+                    published: str | None = None) -> DataFrame:
     """Monthly totals per species with labels and peak."""
-    return rollups.seasonal_series(rollups.species_month_totals(_s(spark, tables_dir)), species)
+    return rollups.seasonal_series(dataset(spark, tables_dir, "species_month_totals", published), species)
 
 
 def season_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,31 +144,32 @@ def season_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasons.season_shift(_s(spark, tables_dir))
 
 
-def state_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_month_matrix(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Region-by-month totals with zeros filled."""
-    return rollups.state_month_matrix(rollups.state_month_totals(_s(spark, tables_dir)))
+    return rollups.state_month_matrix(dataset(spark, tables_dir, "state_month_totals", published))
 
 
-def heatmap_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heatmap_domain(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Colour domain of the heat map."""
-    return rollups.heatmap_domain(rollups.state_month_totals(_s(spark, tables_dir)))
+    return rollups.heatmap_domain(dataset(spark, tables_dir, "state_month_totals", published))
 
 
-def _state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _state_month(spark: SparkSession, tables_dir: str, published: str | None) -> DataFrame:
     # At most twelve rows per region: materialised once, then read by both
     # the colour domain and the cells.
-    return materialize(rollups.state_month_totals(_s(spark, tables_dir)))
+    totals = dataset(spark, tables_dir, "state_month_totals", published)
+    return totals if published else materialize(totals)
 
 
-def heatmap_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heatmap_scores(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """Log-scale position of each heat-map cell."""
-    totals = _state_month(spark, tables_dir)
+    totals = _state_month(spark, tables_dir, published)
     return rollups.heatmap_scores(rollups.state_month_matrix(totals), totals)
 
 
-def state_heatmap_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_heatmap_wide(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     """One row per region with twelve monthly totals and the colour domain."""
-    return rollups.state_heatmap_wide(_state_month(spark, tables_dir))
+    return rollups.state_heatmap_wide(_state_month(spark, tables_dir, published))
 
 
 def period_species_state_totals(spark: SparkSession, tables_dir: str, date=None,
@@ -231,6 +240,26 @@ def species_highlight(spark: SparkSession, tables_dir: str, species: str | None
     return _publish_parts(spark, root, parts)
 
 
+def page_charts(spark: SparkSession, tables_dir: str, published: str | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """All charts, the heat map and the regions' densities, drawn from the page-load datasets.
+
+    The datasets are published first unless ``published`` names a folder that
+    has them, so sightings are read once for all or not at all.  Returns one
+    row per chart: name, path, rows.
+    """
+    from flocklens.plans import maps
+
+    root = out_dir or publish_dir(spark, "page_charts")
+    if not published:
+        published = f"{root}/datasets"
+        dashboard_datasets(spark, tables_dir, published)
+    charts = (ranked_states, region_top_species, seasonal_series, state_heatmap_wide, heatmap_scores,
+              maps.region_density, maps.region_month_density, maps.hex_scores)
+    return _publish_parts(spark, root, {
+        chart.__name__: chart(spark, tables_dir, published=published) for chart in charts})
+
+
 def _publish_parts(spark: SparkSession, root: str, parts: dict) -> DataFrame:
     """Write independent parts together and summarise them: dataset, path, rows."""
     from concurrent.futures import ThreadPoolExecutor

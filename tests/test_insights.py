@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flocklens.functions import counts
-from flocklens.operators import hotspots, outliers, ranges, richness, tiles, trends
+from flocklens.operators import companions, hotspots, nearest, outliers, ranges, richness, tiles, trends
 from flocklens.plans import insights, maps
-from flocklens.sources.tables import read_sightings
+from flocklens.sources.tables import SIGHTINGS_SCHEMA, read_sightings
 from tests.conftest import data_root, duck, frames_equal
 
 FOLDERS = ["sf0.01", "odd"]
@@ -146,3 +146,70 @@ def test_unusual_reports(spark, sf001):
     assert got["season"] == surely["season"] and sum(got["season"].values()) > 0
     for reason in ("area", "count"):
         assert surely[reason] <= got[reason] <= perhaps[reason]
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_species_together(spark, name):
+    frames_equal(insights.species_together(spark, _folder(name)),
+                 duck(_folder(name)).execute(companions.SPECIES_TOGETHER_SQL).df())
+
+
+def test_a_visit_with_many_species(spark, golden):
+    visits = golden.where("obs_id in (1, 2)").drop("common_name").crossJoin(
+        spark.range(300).select(F.format_string("bird %03d", "id").alias("common_name")))
+    found = companions.species_together(visits.unionByName(visits)).toPandas()
+    assert len(found) == 300 * 299 // 2 and (found.species_a < found.species_b).all()
+    assert (found[["visits_together", "visits_a", "visits_b", "lift"]] == [2, 2, 2, 1.0]).all(axis=None)
+    assert companions.species_together(visits, min_visits=3).count() == 0
+
+
+def _plain_nearest(points, reports, k):
+    """Rows of (point_id, rank, obs_id, km) by measuring every report."""
+    lng, lat = np.radians(reports.longitude.to_numpy()), np.radians(reports.latitude.to_numpy())
+    date = reports.observation_date.map(lambda d: -d.toordinal() if d == d and d else 0).to_numpy()
+    ids = reports.obs_id.to_numpy()
+    for point_id, x, y in points:
+        a, b = np.radians(x), np.radians(y)
+        cosine = (np.sin(b) * np.sin(lat) + np.cos(b) * np.cos(lat) * np.cos(lng - a))
+        h = np.sin((lat - b) / 2) ** 2 + np.cos(b) * np.cos(lat) * np.sin((lng - a) / 2) ** 2
+        km = np.where(cosine > 0, 2 * np.arcsin(np.sqrt(np.minimum(h, 1))), np.arccos(np.clip(cosine, -1, 1)))
+        for rank, i in enumerate(np.lexsort((ids, date, np.round(km * 6371, 6)))[:k], 1):
+            yield point_id, rank, int(ids[i]), km[i] * 6371
+
+
+def _same_nearest(found, want):
+    got = sorted((r["point_id"], r["rank"], r["obs_id"], r["distance_km"]) for r in found.collect())
+    want = sorted(want)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert np.allclose([g[3] for g in got], [w[3] for w in want], atol=1e-3)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_nearest_reports(spark, name):
+    con = duck(_folder(name))
+    reports = con.execute("""
+        SELECT obs_id, longitude, latitude, observation_date FROM sightings
+        QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY last_edited_date DESC NULLS LAST) = 1""").df()
+    placed = reports[reports.longitude.between(-180, 180) & reports.latitude.between(-90, 90)
+                     & (reports.longitude != 0) & (reports.latitude != 0)]
+    points = con.execute("SELECT point_id, lng, lat FROM lookup_points WHERE lng + lat IS NOT NULL").fetchall()
+    _same_nearest(insights.nearest_reports(spark, _folder(name)), _plain_nearest(points, placed, 10))
+
+
+def test_nearest_reports_at_the_edges(spark):
+    """Across the 180th meridian, at the poles, many reports at one place, none at all."""
+    blank = dict.fromkeys(SIGHTINGS_SCHEMA.names)
+    places = [(179.9, 10.0), (-179.9, 10.0), (180.0, -5.0), (-180.0, -5.5), (20.0, 90.0), (-160.0, 89.0),
+              (5.0, -90.0), (0.0, 40.0), (200.0, 10.0), (float("nan"), 1.0)] + [(60.0, 60.0)] * 40
+    rows = [tuple((blank | {"obs_id": n, "longitude": x, "latitude": y}).values())
+            for n, (x, y) in enumerate(places)]
+    sightings = spark.createDataFrame(rows, SIGHTINGS_SCHEMA)
+    clicks = [(1, -179.95, 10.0), (2, 179.95, 10.0), (3, 120.0, 89.9), (4, 60.0, 60.0), (5, 60.0, 60.0),
+              (6, -60.0, -89.0), (7, 0.0, 0.0)]
+    points = spark.createDataFrame(clicks + [(8, None, None), (9, float("nan"), 1.0)],
+                                   "point_id long, lng double, lat double")
+    reports = sightings.toPandas()
+    placed = reports[reports.obs_id.isin([*range(7), *range(10, 50)])]
+    for k in (1, 3, 12, 100):
+        _same_nearest(nearest.nearest_reports(points, sightings, k), _plain_nearest(clicks, placed, k))
+    assert nearest.nearest_reports(points, sightings.limit(0)).count() == 0

@@ -10,9 +10,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flocklens.operators import drilldown, grids, rollups, table_view
-from flocklens.plans import datasets, drill, ingest, views
+from flocklens.operators import regions as rg
+from flocklens.plans import datasets, drill, ingest, maps, views
 from flocklens.sources.tables import read_sightings, read_table
-from tests.conftest import frames_equal
+from tests.conftest import duck, frames_equal
 
 
 def _out():
@@ -133,3 +134,46 @@ def test_large_requests_spread_over_files(spark, sf001, monkeypatch):
             per_request.setdefault(key, []).append(n)
     biggest = max(per_request.values(), key=sum)
     assert len(biggest) >= 2 and max(biggest) < sum(biggest)
+
+
+def test_charts_from_published_datasets_read_no_sightings(spark, odd):
+    out = _out()
+    made = {r["dataset"]: r["path"] for r in views.page_charts(spark, odd, out_dir=out).collect()}
+    without = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("regions", "map_zones"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), os.path.join(without, f"{name}.parquet"))
+    again = views.page_charts(spark, without, published=f"{out}/datasets", out_dir=_out()).collect()
+    assert {r["dataset"] for r in again} == set(made) and len(made) == 8
+    for r in again:
+        job = getattr(views, r["dataset"], None) or getattr(maps, r["dataset"])
+        want = job(spark, odd).toPandas()
+        assert len(want)
+        frames_equal(spark.read.parquet(r["path"]), want)
+        frames_equal(spark.read.parquet(made[r["dataset"]]), want)
+    frames_equal(maps.monthly_hex_map(spark, without, 6, published=f"{out}/datasets"),
+                 maps.monthly_hex_map(spark, odd, 6).toPandas())
+
+
+def test_region_month_density_equals_each_months_own(spark, odd):
+    found = maps.region_month_density(spark, odd).toPandas()
+    regions = read_table(spark, odd, "regions")
+    for month in (1, 6, 12):
+        own = rg.region_density(maps.month_grid_slice(spark, odd, month), regions).toPandas()
+        one = found[found.month == month]
+        assert len(one)
+        columns = [c for c in own.columns if c in one.columns]
+        frames_equal(spark.createDataFrame(one[columns]), own[own["count"] > 0][columns])
+
+
+def test_period_overview_covers_its_month(spark, odd):
+    made = {r["dataset"]: r["path"] for r in views.period_overview(
+        spark, odd, date="2023-05-17", out_dir=_out()).collect()}
+    con = duck(odd)
+    con.execute(f"""CREATE OR REPLACE VIEW sightings AS SELECT * FROM '{odd}/sightings.parquet'
+                    WHERE observation_date BETWEEN DATE '2023-05-01' AND DATE '2023-05-31'""")
+    frames_equal(spark.read.parquet(made["abundance_grid"]), con.sql(grids.ABUNDANCE_GRID_SQL).df())
+    frames_equal(spark.read.parquet(made["species_state_bars"]),
+                 con.sql(rollups.PERIOD_SPECIES_STATE_TOTALS_SQL).df())
+    matches = con.execute("SELECT count(*) FROM sightings").fetchone()[0]
+    shown = spark.read.parquet(made["browse_table"]).toPandas()
+    assert len(shown) == min(1000, matches)
