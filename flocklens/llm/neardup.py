@@ -40,12 +40,14 @@ _SETS_ARROW = pa.schema([("doc_id", pa.int64()), ("n_grams", pa.int64()), ("set_
 def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL,
                  max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """Bands and rows per band: the most selective choice that reaches the recall."""
-    best = (1, 1)
+    best = None
     for rows in range(1, max_hashes + 1):
         agree = threshold ** rows
         bands = 1 if agree >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - agree))
         if bands * rows <= max_hashes:
             best = (bands, rows)
+    if best is None:
+        raise ValueError(f"{max_hashes} hashes can't reach a recall of {recall} at {threshold}")
     return best
 
 
@@ -174,16 +176,17 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, threshold: float = TH
 
     A text of fewer than ``n`` words is a single gram.  A null text or one
     without words has no links and is its own class.  Rows that repeat an id
-    count one by one but share its class; a null id is never anyone's class
-    while another id is there.
+    count one by one but share its class.  Rows without an id have links like
+    all others, but stand for a class only where it has no id at all.
     """
     bands, rows = choose_bands(threshold, recall)
     sets = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_gram_sets, n=n, bands=bands, rows=rows), _SETS))
+        partial(_gram_sets, n=n, bands=bands, rows=rows), _SETS)
+        .withColumn("row", F.monotonically_increasing_id()))
     classes = materialize(sets.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"),
-        F.first("n_grams").alias("n_grams"),
-        F.first("bands").alias("bands")).where("node is not null"))
+        F.min("row").alias("node"), F.min("doc_id").alias("first_id"),
+        F.count(F.lit(1)).alias("copies"), F.first("n_grams").alias("n_grams"),
+        F.first("bands").alias("bands")))
     entries = classes.select("node", F.posexplode("bands").alias("band", "value"))
     buckets = (entries.groupBy("band", "value")
                .agg(F.min("node").alias("head"), F.max("node").alias("last"))
@@ -191,9 +194,8 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, threshold: float = TH
     blocks = materialize(connected_components(
         entries.join(buckets, ["band", "value"]).where("node <> head")
         .select(F.col("node").alias("a"), F.col("head").alias("b"))))
-    members = (blocks.join(classes.select("node", "copies", "set_key"), "node")
-               .join(sets.select(F.col("doc_id").alias("node"), "set_key", "grams"), ["node", "set_key"])
-               .dropDuplicates(["node", "set_key"]))
+    members = (blocks.join(classes.select("node", "copies"), "node")
+               .join(sets.select(F.col("row").alias("node"), "grams"), "node"))
     sizes = (blocks.join(classes.select("node", "n_grams"), "node")
              .groupBy("component").agg(F.count(F.lit(1)).alias("n"),
                                        F.sum(4 * F.col("n_grams")).alias("bytes"))
@@ -209,10 +211,13 @@ def near_duplicates(docs: DataFrame, n: int = NGRAM_WORDS, threshold: float = TH
     found = materialize(meetings.groupBy("component", "left_chunk", "right_chunk").applyInArrow(
         lambda key, block: _compare(key, block, threshold), "node long, head long, links long"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("head").alias("b")))
+    groups = materialize(groups.join(classes.select("node", "first_id"), "node"))
+    heads = groups.groupBy("component").agg(F.min("first_id").alias("head_id"))
+    groups = groups.join(heads, "component").select("node", "head_id")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    named = (classes.select("set_key", "node", "copies").join(links, "node", "left")
+    named = (classes.select("set_key", "node", "first_id", "copies").join(links, "node", "left")
              .join(groups, "node", "left")
-             .select("set_key", F.coalesce("component", "node").alias("class"),
+             .select("set_key", F.coalesce("head_id", "first_id").alias("class"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     class_id = F.coalesce("class", "doc_id")
     return (sets.select("doc_id", "set_key").join(named, "set_key", "left")

@@ -1,10 +1,9 @@
 """Find secrets in texts, with a trigram index that spares most texts most rules.
 
-For each rule a Boolean query over trigrams is derived from the fixed words of
-its pattern: a text that matches the rule holds all trigrams of one of its
-alternatives.  Posting lists (trigram, document) of these trigrams are
+For each rule a Boolean query over trigrams is derived from its pattern: a text
+that matches the rule holds all trigrams of one of its alternatives.  Posting lists (trigram, document) of these trigrams are
 intersected per alternative, and only the documents that are left are verified
-with the pattern.  Rules without a fixed word scan every text.
+with the pattern.  Rules whose pattern needs no fixed text scan every text.
 
 Everything here is DataFrame functions.
 """
@@ -16,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flocklens.llm.literals import mandatory_texts
 from flocklens.operators.common import materialize
 
 BLOCK = 256  # pieces whose lengths are summed up at once
@@ -27,26 +27,27 @@ class Rule:
 
     ``pattern`` finds candidates from left to right.  A candidate counts when
     its group number ``value`` (0: all of it) has at least ``least``
-    characters.  ``words`` are fixed texts of which each match holds one, in
-    lower case; no words: the pattern has no fixed text.
+    characters.
     """
 
     kind: str
     pattern: str
     value: int
     least: int
-    words: tuple[str, ...]
+
+    @property
+    def words(self) -> tuple[str, ...]:
+        """Fixed texts of which each match holds one, in lower case."""
+        return mandatory_texts(self.pattern)
 
 
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-                   r"([A-Za-z0-9+/_.=-]+)", 1, 6,
-         ("password", "passwd", "secret", "token", "apikey", "api_key")),
-    Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20, ("akia",)),
-    Rule("hex", r"[0-9a-f]{24,}", 0, 24, ()),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, ("private key-----",)),
-    Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40,
-         ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
+                   r"([A-Za-z0-9+/_.=-]+)", 1, 6),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    Rule("hex", r"[0-9a-f]{24,}", 0, 24),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

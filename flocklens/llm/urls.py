@@ -1,7 +1,8 @@
 """Judge URLs by a list of hosts and path prefixes.
 
 A rule holds for its host with all subdomains and for paths that start with its
-own.  A URL is looked up under every parent host and every folder of its path.
+own.  A URL is looked up under its parent hosts and the folders of its path, at
+the depths at which rules are listed.
 A blocked Bloom filter of the rules answers most of these lookups with "no";
 the possible hits go to a hash join with the rules, which removes false ones.
 """
@@ -35,14 +36,24 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 1)
 
 
-def _lookups(host: Column, path: Column) -> Column:
+def _slashes(path: Column) -> Column:
+    return F.length(path) - F.length(F.replace(path, F.lit("/"), F.lit("")))
+
+
+def _labels(host: Column) -> Column:
+    return F.split(host, r"\.")
+
+
+def _lookups(host: Column, path: Column, host_depths: list[int], path_depths: list[int]) -> Column:
     """Every (parent host, folder) under which a rule for this URL may be listed."""
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    paths = F.transform(F.sequence(F.lit(0), F.size(folders) - 1),
-                        lambda k: F.when(k == 0, F.lit("")).otherwise(
-                            F.concat(F.array_join(F.slice(folders, F.lit(1), k), "/"), F.lit("/"))))
+    def up_to(depths: list[int], most: Column) -> Column:
+        return F.filter(F.array(*map(F.lit, sorted(depths))).cast("array<int>"), lambda d: d <= most)
+
+    labels, folders = _labels(host), F.split(path, "/")
+    hosts = F.transform(up_to(host_depths, F.size(labels)), lambda k: F.array_join(
+        F.slice(labels, F.size(labels) - k + 1, k), "."))
+    paths = F.transform(up_to(path_depths, F.size(folders) - 1), lambda k: F.when(
+        k == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(folders, F.lit(1), k), "/"), F.lit("/"))))
     return F.flatten(F.transform(hosts, lambda h: F.transform(
         paths, lambda p: F.struct(h.alias("rule_host"), p.alias("folder")))))
 
@@ -92,6 +103,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.col("host").alias("rule_host"), F.col("path").alias("rule_path"),
         F.col("verdict").alias("rule_verdict"), _folder(F.col("path")).alias("folder")).distinct())
     shared = spark.sparkContext.broadcast(build_filter(listed))
+    depths = listed.agg(F.collect_set(F.size(_labels(F.col("rule_host")))).alias("hosts"),
+                        F.collect_set(_slashes(F.col("folder"))).alias("paths")).first()
 
     @F.pandas_udf("boolean")
     def might_hold(block: pd.Series, bits: pd.Series) -> pd.Series:
@@ -101,7 +114,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                         url_path(F.col("url")).alias("path"))
     block, _ = _bits([F.col("k.rule_host"), F.col("k.folder")])
     hits = (urls.where("host <> ''").select("host", "path").distinct()
-            .withColumn("k", F.explode(_lookups(F.col("host"), F.col("path"))))
+            .withColumn("k", F.explode(_lookups(F.col("host"), F.col("path"), depths["hosts"],
+                                               depths["paths"])))
             .where(might_hold(block, F.xxhash64(F.lit(1), "k.rule_host", "k.folder")))
             .select("host", "path", "k.*"))
     rule = F.concat("rule_host", "rule_path")
