@@ -16,7 +16,7 @@ from flocklens.operators.sampling import uniform_sample
 from flocklens.plans import defaults
 from flocklens.session import publish_dir
 from flocklens.sources import manifest as mf
-from flocklens.sources.fetch import path_exists
+from flocklens.sources.listed import path_exists
 from flocklens.sources.partitioned import partitioned_source_read as _partitioned_read
 from flocklens.sources.sinks import write_parquet
 from flocklens.sources.tables import read_export, read_sightings, read_table, table_path

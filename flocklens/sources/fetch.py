@@ -1,75 +1,37 @@
-"""Manifest-driven copy of source files, one status row per file.
+"""Fetch the files that a manifest selects, with one status per file and attempt.
 
-Each selected URL is mapped onto a readable location (``url_root`` is
-replaced by ``source_root``: a mounted bucket, an object-store URI or a
-folder), decoded as Parquet and rewritten under its flattened
-``month-<m>-<region>-<file>`` name.  The copies run inside Spark tasks
-(``mapInPandas``), spread over the cluster; one bad file does not stop the
-others, it is logged as failed.  The log is appended, never rewritten, and
-each file has a fixed target path, so a retried file overwrites its own
-earlier copy and can never duplicate rows.
+Each selected URL is mapped onto a readable location: ``url_root`` is replaced by
+``source_root`` (a mounted bucket, an object-store URI or a folder), or a table
+names the location.  Spark reads the files and writes their rows by month and
+region; a bad file doesn't stop the others, it is logged as failed.  The log is
+only appended to, and a file is loaded once, however often a run is repeated.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flocklens.sources.listed import DAMAGED, LOADED, load_listed_files, path_exists
 from flocklens.sources.manifest import manifest_entries, manifest_selection
 from flocklens.sources.tables import FETCH_ATTEMPTS_SCHEMA
 
-# Columns a sighting file must carry to be accepted.
-REQUIRED_COLUMNS = ("obs_id", "common_name", "observation_count", "state_code",
-                    "longitude", "latitude", "observation_date")
-
-
-def _copy_files(url_root: str, source_root: str, target_dir: str):
-    def run(batches):
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        for pdf in batches:
-            out = []
-            for url, target, attempt in zip(pdf["url"], pdf["target_name"], pdf["attempt"]):
-                status, rows, error = "ok", None, None
-                try:
-                    if target is None:
-                        raise ValueError("URL lacks month and region segments")
-                    if not url.startswith(url_root):
-                        raise ValueError("URL outside the configured source root")
-                    src = source_root.rstrip("/") + "/" + url[len(url_root):].lstrip("/")
-                    fs, path = pafs.FileSystem.from_uri(src)
-                    table = pq.read_table(path, filesystem=fs)
-                    missing = [c for c in REQUIRED_COLUMNS if c not in table.column_names]
-                    if missing:
-                        raise ValueError(f"missing columns {missing}")
-                    tfs, tpath = pafs.FileSystem.from_uri(f"{target_dir.rstrip('/')}/{target}")
-                    tfs.create_dir(tpath.rsplit("/", 1)[0], recursive=True)
-                    pq.write_table(table, tpath, filesystem=tfs)
-                    rows = table.num_rows
-                except Exception as exc:  # one bad file must not stop the batch
-                    status, error = "failed", f"{type(exc).__name__}: {exc}"
-                out.append((url, int(attempt), status, rows, error,
-                            pd.Timestamp(dt.datetime.now(dt.timezone.utc))))
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_ATTEMPTS_SCHEMA.fields])
-    return run
-
 
 def fetch_source_files(spark: SparkSession, manifest: DataFrame, pattern: str,
                        source_root: str, url_root: str, target_dir: str, ledger_dir: str,
-                       start: int = 0, limit: int | None = None) -> DataFrame:
-    """Copy the selected manifest files not yet fetched and append their statuses.
+                       start: int = 0, limit: int | None = None,
+                       locations: DataFrame | None = None) -> DataFrame:
+    """Load the selected manifest files not yet fetched and append their statuses.
 
     Selection is ``manifest_selection(pattern, start, limit)``.  URLs whose
     latest logged attempt is ``ok`` are skipped, so rerunning after a stop
-    continues from the ledger.  Returns this run's ledger rows.
+    continues from the ledger.  ``locations`` (url, path) takes the place of the
+    two roots where files lie elsewhere.  Returns this run's ledger rows;
+    ``loaded_sightings(spark, target_dir)`` reads the rows fetched so far.
     """
-    import os
-
     chosen = manifest_selection(manifest, pattern, start, limit).select("position")
     work = manifest_entries(manifest).join(chosen, "position", "left_semi") \
         .select("url", "target_name").dropDuplicates(["url"])
@@ -84,20 +46,24 @@ def fetch_source_files(spark: SparkSession, manifest: DataFrame, pattern: str,
                         (F.coalesce("_last", F.lit(0)) + 1).cast("int").alias("attempt")))
     else:
         work = work.withColumn("attempt", F.lit(1))
-    n_tasks = max(1, min(spark.sparkContext.defaultParallelism * 4, 10_000))
-    run_id = os.urandom(8).hex()
-    result = (work.repartition(n_tasks, "url")
-              .mapInPandas(_copy_files(url_root, source_root, target_dir),
-                           schema=FETCH_ATTEMPTS_SCHEMA)
-              .withColumn("run_id", F.lit(run_id)))
+    run_id = uuid.uuid4().hex
+    if locations is None:
+        inside = F.col("target_name").isNotNull() & F.startswith("url", F.lit(url_root))
+        rest = F.ltrim(F.substr("url", F.lit(len(url_root) + 1)), F.lit("/"))
+        files = work.withColumn("path", F.when(inside, F.concat(F.lit(source_root.rstrip("/") + "/"), rest)))
+    else:
+        files = work.join(locations.select("url", "path"), "url", "left")
+    loaded = load_listed_files(files.select("url", "path"), target_dir).select(
+        "url", F.col("status").alias("found"), "rows_loaded")
+    ok = F.col("found") == LOADED
+    result = files.join(loaded, "url").select(
+        "url", "attempt", F.when(ok, "ok").otherwise("failed").alias("status"),
+        F.when(ok, F.col("rows_loaded")).alias("row_count"),
+        F.when(F.col("path").isNull(), "no location for this URL")
+        .when(F.col("found") == DAMAGED, "damaged, or a needed column is missing")
+        .when(~ok, "no such file").alias("error"),
+        F.current_timestamp().alias("finished_at"), F.lit(run_id).alias("run_id"))
     result.write.mode("append").parquet(ledger_dir)
     return (spark.read.schema(T.StructType(FETCH_ATTEMPTS_SCHEMA.fields
                                            + [T.StructField("run_id", T.StringType())]))
             .parquet(ledger_dir).filter(F.col("run_id") == run_id).drop("run_id"))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +21,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flocklens.operators.common import materialize
-from flocklens.sources.fetch import path_exists
 from flocklens.sources.tables import SIGHTINGS_SCHEMA
 
 LOADED, DAMAGED, MISSING = "loaded", "damaged", "missing"
 LEDGER = "url string, path string, status string, rows_loaded long, run string"
+# Columns a sighting file must carry to be accepted.
+REQUIRED_COLUMNS = {"obs_id", "common_name", "observation_count", "state_code", "longitude", "latitude",
+                    "observation_date"}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
 
 
 def open_location(path: str):
@@ -35,27 +46,33 @@ def open_location(path: str):
 
 
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether each file is there and whole, and its number of rows."""
+    """Whether each file is there and whole, its number of rows, and its columns with their types."""
     import pyarrow.parquet as pq
 
     for batch in batches:
-        states, rows = [], []
+        states, rows, layouts = [], [], []
         for path in batch.column("path").to_pylist():
+            layout = ""
             try:
                 if not path:
                     raise FileNotFoundError
                 files, name = open_location(path)
                 with files.open_input_file(name) as source:
-                    rows.append(pq.ParquetFile(source).metadata.num_rows)
-                states.append(LOADED)
+                    footer = pq.ParquetFile(source)
+                    layout = footer.schema_arrow.remove_metadata().to_string()
+                    fit = REQUIRED_COLUMNS <= set(footer.schema_arrow.names)
+                    rows.append(footer.metadata.num_rows if fit else 0)
+                states.append(LOADED if fit else DAMAGED)
             except (FileNotFoundError, IsADirectoryError):
                 states.append(MISSING)
                 rows.append(0)
             except (pa.ArrowException, OSError, ValueError):
                 states.append(DAMAGED)
                 rows.append(0)
+            layouts.append(layout)
         yield pa.record_batch([batch.column("url"), batch.column("path"), pa.array(states, pa.string()),
-                               pa.array(rows, pa.int64())], ["url", "path", "status", "n"])
+                               pa.array(rows, pa.int64()), pa.array(layouts, pa.string())],
+                              ["url", "path", "status", "n", "layout"])
 
 
 def _plain(path: Column) -> Column:
@@ -63,12 +80,23 @@ def _plain(path: Column) -> Column:
     return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "^file:/+", "/")
 
 
+def _read_alike(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of files that have the same columns and types, as sightings."""
+    raw = (spark.read.option("ignoreCorruptFiles", True).option("ignoreMissingFiles", True)
+           .parquet(*paths))
+    return raw.select(*((F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else
+                         F.lit(None).cast(f.dataType)).alias(f.name) for f in SIGHTINGS_SCHEMA),
+                      _plain(F.col("_metadata.file_path")).alias("file"))
+
+
 def load_listed_files(files: DataFrame, target: str) -> DataFrame:
     """Load all files of ``files`` (url, path) that aren't loaded yet; one row per url.
 
     Columns: url, status and rows_loaded.  A file is 'missing', 'damaged' (its
-    footer can't be read, or fewer rows than it promises) or 'loaded'.  Missing and
-    damaged files are tried again by the next run.  ``loaded_sightings`` reads
+    footer can't be read, a needed column is missing, or it has fewer rows than it
+    promises) or 'loaded'.  Missing and
+    damaged files are tried again by the next run.  Files may differ in columns and
+    types: a value that doesn't fit the table's type becomes null.  ``loaded_sightings`` reads
     the table, which is partitioned by obs_month and state_code within each run.
     """
     spark, run = files.sparkSession, uuid.uuid4().hex
@@ -76,15 +104,15 @@ def load_listed_files(files: DataFrame, target: str) -> DataFrame:
     known = ledger(spark, target)
     todo = files.join(known.where(F.col("status") == LOADED), "url", "left_anti")
     checked = materialize(todo.repartition("url").mapInArrow(
-        _footers, "url string, path string, status string, n long"))
+        _footers, "url string, path string, status string, n long, layout string"))
     # Spark's reader lists its files in the driver in any case; only paths are held here.
-    good = [r["path"] for r in checked.where(F.col("status") == LOADED).select("path").distinct()
-            .toLocalIterator()]
+    alike = defaultdict(list)
+    for r in checked.where(F.col("status") == LOADED).select("layout", "path").distinct().toLocalIterator():
+        alike[r["layout"]].append(r["path"])
     found = spark.createDataFrame([], "file string, n_read long")
-    if good:
-        rows = (spark.read.schema(SIGHTINGS_SCHEMA).option("ignoreCorruptFiles", True)
-                .option("ignoreMissingFiles", True).parquet(*good)
-                .select("*", _plain(F.col("_metadata.file_path")).alias("file"), F.lit(run).alias("run")))
+    if alike:
+        rows = reduce(DataFrame.unionByName, (_read_alike(spark, paths) for paths in alike.values()))
+        rows = rows.withColumn("run", F.lit(run))
         (rows.hint("rebalance", "obs_month", "state_code").write.mode("append")
          .partitionBy("run", "obs_month", "state_code").parquet(f"{target}/table"))
         found = (_table(spark, target).where(F.col("run") == run)

@@ -16,6 +16,7 @@ from flocklens.plans import ingest
 from flocklens.plans.ingest import STANDARD_COLUMNS, standardize
 from flocklens.sources import manifest as mf
 from flocklens.sources.fetch import fetch_source_files
+from flocklens.sources.listed import loaded_sightings
 from flocklens.sources.partitioned import partitioned_source_read
 from flocklens.sources.tables import MANIFEST_SCHEMA, SIGHTINGS_SCHEMA, read_export, read_sightings, read_table
 from flocklens.streaming.ingest import INGEST_COLUMNS, ingest_new_files, ingested_table
@@ -88,12 +89,15 @@ def test_fetch_retry_and_ledger(spark):
     first = fetch_source_files(spark, m, r"US-.+", src, ROOT, target, ledger)
     st = {r["url"].split("/")[-2]: r["status"] for r in first.collect()}
     assert st == {"region=US-NY": "ok", "region=US-CA": "failed", "region=US-TX": "failed"}
-    assert os.path.exists(f"{target}/month-5-US-NY-p0.parquet")
+    copied = loaded_sightings(spark, target).toPandas()
+    assert len(copied) == 3 and set(copied.state_code) == {"US-NY"} and copied.obs_id.notna().all()
     os.remove(f"{src}/obsMonth=6/region=US-CA/p1.parquet")
     _write_source(src, "obsMonth=6/region=US-CA/p1.parquet", 4, 6, "US-CA")
     second = fetch_source_files(spark, m, r"US-.+", src, ROOT, target, ledger)
     again = {(r["url"].split("/")[-2], r["attempt"], r["status"]) for r in second.collect()}
     assert again == {("region=US-CA", 2, "ok"), ("region=US-TX", 2, "failed")}
+    assert loaded_sightings(spark, target).groupBy("state_code").count().toPandas().set_index(
+        "state_code")["count"].to_dict() == {"US-NY": 3, "US-CA": 4}
     log = spark.read.parquet(ledger)
     retry = [r["url"] for r in mf.retry_set(m, log).collect()]
     assert retry == [ROOT + "obsMonth=7/region=US-TX/p0.parquet"]
