@@ -71,6 +71,7 @@ def _descend(open_cells: DataFrame, tree: DataFrame, level: int, k: int) -> Data
     cells = tree.where(F.col("level") == level).select(
         F.shiftright("x", STEP).alias("parent_x"), F.shiftright("y", STEP).alias("parent_y"),
         F.col("x").alias("child_x"), F.col("y").alias("child_y"), "n")
+    # The first level has at most 64 cells, and every position is measured against each of them.
     if level <= SMALL_LEVELS:
         cells = F.broadcast(cells)
     width, height = 360 / (1 << STEP * level), 180 / (1 << STEP * level)
