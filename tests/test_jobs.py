@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flocklens.operators import drilldown, grids, rollups, table_view
 from flocklens.operators import regions as rg
 from flocklens.plans import datasets, drill, ingest, maps, views
-from flocklens.sources.tables import read_sightings, read_table
+from flocklens.sources.tables import DRILL_REQUESTS_SCHEMA, read_sightings, read_table
 from tests.conftest import duck, frames_equal
 
 
@@ -177,3 +177,15 @@ def test_period_overview_covers_its_month(spark, odd):
     matches = con.execute("SELECT count(*) FROM sightings").fetchone()[0]
     shown = spark.read.parquet(made["browse_table"]).toPandas()
     assert len(shown) == min(1000, matches)
+
+
+def test_marker_sizes_write_each_match_once(spark, golden, monkeypatch):
+    # Made-up requests: fifty for the same region.
+    requests = spark.createDataFrame(
+        [(k, None, "NY", "all", "all", "all") for k in range(50)], DRILL_REQUESTS_SCHEMA)
+    monkeypatch.setattr(drill, "read_sightings", lambda *_: golden)
+    monkeypatch.setattr(drill, "read_table", lambda *_: requests)
+    written, write = [], drill.materialize
+    monkeypatch.setattr(drill, "materialize", lambda df: written.append(write(df)) or written[-1])
+    assert drill.marker_sizes(spark, "").count() == 200
+    assert [w.count() for w in written] == [4]
