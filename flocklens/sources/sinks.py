@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TEXT_FILE = 500_000
+
 
 def write_parquet(df: DataFrame, path: str, order_by: list[str] | None = None,
                   partition_by: list[str] | None = None) -> str:
@@ -42,9 +44,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
     """Delimited text with a header line, RFC 4180 quoting (quotes doubled).
 
     Values are written exactly: Spark's default trimming of leading and
-    trailing white space is switched off.
+    trailing white space is switched off.  Since values may hold line breaks,
+    one task reads a whole file, so the rows of a file are limited.
     """
     (df.write.mode("overwrite").option("header", True).option("sep", sep)
+     .option("maxRecordsPerFile", ROWS_PER_TEXT_FILE)
      .option("quote", '"').option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

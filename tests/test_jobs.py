@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flocklens.operators import drilldown, grids, rollups, table_view
 from flocklens.operators import regions as rg
 from flocklens.plans import datasets, drill, ingest, maps, views
+from flocklens.sources import sinks
 from flocklens.sources.tables import DRILL_REQUESTS_SCHEMA, read_sightings, read_table
 from tests.conftest import duck, frames_equal
 
@@ -189,3 +190,10 @@ def test_marker_sizes_write_each_match_once(spark, golden, monkeypatch):
     monkeypatch.setattr(drill, "materialize", lambda df: written.append(write(df)) or written[-1])
     assert drill.marker_sizes(spark, "").count() == 200
     assert [w.count() for w in written] == [4]
+
+
+def test_text_export_limits_the_rows_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_TEXT_FILE", 10)
+    out = sinks.write_delimited(spark.range(0, 95, 1, 1), _out())
+    assert len(glob.glob(f"{out}/part-*.csv")) == 10
+    assert sinks.read_delimited(spark, out, "id long").count() == 95
