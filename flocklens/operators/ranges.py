@@ -64,8 +64,23 @@ def _hulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["species", "state", "reports", "outline"])
 
 
-def _merge(outline) -> list[Point]:
-    return hull([(p["lng"], p["lat"]) for p in outline])
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the corners in each row's last column by their hull, one row at a time.
+
+    A batch may hold millions of corners; only one row's are ever Python objects.
+    """
+    for batch in batches:
+        outlines = batch.column(batch.num_columns - 1)
+        lng, lat = (c.to_numpy(zero_copy_only=False) for c in outlines.flatten().flatten())
+        ends = np.cumsum(outlines.value_lengths().to_numpy(zero_copy_only=False))
+        sizes, corners = [0], []
+        for start, end in zip([0, *ends[:-1]], ends):
+            corners.append(np.array(hull(list(zip(lng[start:end].tolist(), lat[start:end].tolist())))))
+            sizes.append(sizes[-1] + len(corners[-1]))
+        xy = np.concatenate(corners) if corners else np.empty((0, 2))
+        merged = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(xy[:, 0]), pa.array(xy[:, 1])], ["lng", "lat"]))
+        yield pa.record_batch([*batch.columns[:-1], merged], batch.schema.names)
 
 
 def species_ranges(sightings: DataFrame, regions: DataFrame) -> DataFrame:
@@ -74,7 +89,6 @@ def species_ranges(sightings: DataFrame, regions: DataFrame) -> DataFrame:
     A report counts when its position lies inside the region it names; others
     would stretch the outline.  One position gives one corner, a line its ends.
     """
-    merge = F.udf(_merge, CORNERS, useArrow=True)
     rows = sightings.where(mappable(F.col("longitude")) & mappable(F.col("latitude"))).where(
         "common_name <> '' and state <> ''").select(
         F.col("common_name").alias("species"), "state", F.col("longitude").alias("lng"),
@@ -83,8 +97,8 @@ def species_ranges(sightings: DataFrame, regions: DataFrame) -> DataFrame:
              .select("species", "state", "lng", "lat")
              .mapInArrow(_hulls, f"species string, state string, reports long, outline {CORNERS}")
              .withColumn("part", F.pmod(F.xxhash64("outline"), F.lit(GROUPS))))
-    for keys in (["species", "state", "part"], ["species", "state"]):
+    for keys, part in ((["species", "state", "part"], "part long, "), (["species", "state"], "")):
         hulls = (hulls.groupBy(*keys).agg(F.sum("reports").alias("reports"),
                                           F.flatten(F.collect_list("outline")).alias("outline"))
-                 .withColumn("outline", merge("outline")))
+                 .mapInArrow(_merged, f"species string, state string, {part}reports long, outline {CORNERS}"))
     return hulls

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,3 +214,15 @@ def test_nearest_reports_at_the_edges(spark):
     for k in (1, 3, 12, 100):
         _same_nearest(nearest.nearest_reports(points, sightings, k), _plain_nearest(clicks, placed, k))
     assert nearest.nearest_reports(points, sightings.limit(0)).count() == 0
+
+
+def test_merging_outlines_of_a_batch():
+    # Made-up corners: a square with a point inside, then a single position twice.
+    square = [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0)]
+    rows = [[*square, (1.0, 1.0)], [(5.0, 5.0)] * 2]
+    batch = pa.record_batch([pa.array(["a", "b"]), pa.array(
+        [[{"lng": x, "lat": y} for x, y in r] for r in rows],
+        pa.list_(pa.struct([("lng", pa.float64()), ("lat", pa.float64())])))], ["species", "outline"])
+    for part, want in ((batch, [square, [(5.0, 5.0)]]), (batch.slice(1), [[(5.0, 5.0)]])):
+        merged = next(ranges._merged(iter([part])))
+        assert [[(p["lng"], p["lat"]) for p in r] for r in merged["outline"].to_pylist()] == want
