@@ -167,17 +167,32 @@ def state_date_observations(sightings: DataFrame, state: str, month="all",
     return _state_columns(rows)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Each obs_id's row with the latest ``last_edited``, and how many versions it has.
+def latest_rows(versions: DataFrame) -> DataFrame:
+    """Each obs_id's row with the latest ``last_edited``.
 
-    Copies of a version are merged first, so a report repeated without end costs
-    one row per task.  A version without an edit time counts as the oldest.
+    Each task passes on one row per report, so a report repeated without end costs
+    little.  A version without an edit time counts as the oldest.
     """
-    row = F.struct(*versions.columns)
-    once = versions.groupBy("obs_id", "last_edited").agg(F.first(row).alias("_row"))
     # max_by skips rows whose order is null; a struct never is.
-    return once.groupBy("obs_id").agg(F.max_by("_row", F.struct("last_edited")).alias("_row"),
-                                      F.count(F.lit(1)).alias("versions")).select("_row.*", "versions")
+    latest = F.max_by(F.struct(*versions.columns), F.struct("last_edited"))
+    return versions.groupBy("obs_id").agg(latest.alias("_row")).select("_row.*")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_rows`, each with the number of ``versions`` its report has.
+
+    Versions are counted by id and edit time alone.  The counts then travel with the
+    rows, which are shuffled once.
+    """
+    row, edit = F.struct(*versions.columns), F.struct("last_edited")
+    rows = versions.select("obs_id", row.alias("_row"), edit.alias("_edit"), F.lit(0).alias("_versions"))
+    kinds = dict(rows.dtypes)
+    counted = versions.select("obs_id", "last_edited").distinct().select(
+        "obs_id", *(F.lit(None).cast(kinds[c]).alias(c) for c in ("_row", "_edit")),
+        F.lit(1).alias("_versions"))
+    return (rows.unionByName(counted).groupBy("obs_id")
+            .agg(F.max_by("_row", "_edit").alias("_row"), F.sum("_versions").alias("versions"))
+            .select("_row.*", "versions"))
 
 
 def observation_records(sightings: DataFrame) -> DataFrame:

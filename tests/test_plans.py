@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from flocklens.functions.geometry import load_zones
 from flocklens.operators import drilldown, grids, hexmap, regions, rollups, rows, table_view
 from flocklens.sources.tables import read_sightings, read_table
@@ -62,3 +64,9 @@ def test_drilldown_pushes_requested_regions(spark, sf001):
                                       read_sightings(spark, sf001)))
     assert "LeftSemi" in p  # regions that no request names drop out before the expansion
     assert p.index("LeftSemi") > p.index("Generate")
+
+
+def test_whole_versions_are_shuffled_once(spark, sf001):
+    versions = read_sightings(spark, sf001).withColumnRenamed("last_edited_date", "last_edited")
+    widths = re.findall(r"\) Exchange\s*\nInput \[(\d+)\]", plan(rows.latest_versions(versions)))
+    assert [int(w) > 2 for w in widths].count(True) == 1  # the other one has only ids and edit times
