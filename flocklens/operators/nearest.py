@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from flocklens.operators.common import materialize
 from flocklens.operators.grids import mappable
-from flocklens.operators.rows import latest_versions
+from flocklens.operators.rows import latest_rows
 
 EARTH_KM = 6371.0
 STEP = 3  # each level halves cells three times, along both axes
+SIDE = 1 << STEP
 LEVELS = 7  # the finest cells are about 20 m wide
 SMALL_LEVELS = 3  # a level has at most 64 ** level cells: 262,144 here, about 8 MB
 MARGIN = 1e-7  # radians that rounding may be off, about 0.6 m
@@ -42,7 +43,7 @@ def _latest_first() -> list[Column]:
 
 def _reports(sightings: DataFrame, k: int) -> DataFrame:
     """Current located reports with their finest cell; of those at one place the first ``k``."""
-    current = latest_versions(sightings.select(
+    current = latest_rows(sightings.select(
         "obs_id", "common_name", "observation_date", F.col("longitude").alias("report_lng"),
         F.col("latitude").alias("report_lat"), F.col("last_edited_date").alias("last_edited")))
     lng, lat = F.col("report_lng"), F.col("report_lat")
@@ -53,42 +54,55 @@ def _reports(sightings: DataFrame, k: int) -> DataFrame:
                     _index(lng, -180, 360).alias("x"), _index(lat, -90, 180).alias("y")))
 
 
-def _cell_tree(reports: DataFrame) -> DataFrame:
-    """Number of reports ``n`` in every filled cell (x, y) of every level."""
-    up = STEP * (LEVELS - F.col("level"))
+def _cell_tree(reports: DataFrame, k: int) -> dict[int, DataFrame]:
+    """For each level, the cells (x, y) of the level above it with the filled cells ``inside``.
 
-    def coarser(c: str) -> Column:
-        return F.floor(F.col(c) / F.pow(F.lit(2.0), up)).cast("int")
-
-    return (reports.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))))
-            .groupBy("level", coarser("x").alias("x"), coarser("y").alias("y"))
-            .agg(F.sum("n").alias("n")))
-
-
-def _descend(open_cells: DataFrame, tree: DataFrame, level: int, k: int) -> DataFrame:
-    """The cells of ``level`` that may hold one of the ``k`` nearest reports of a position."""
-    cells = tree.where(F.col("level") == level).select(
-        F.shiftright("x", STEP).alias("parent_x"), F.shiftright("y", STEP).alias("parent_y"),
-        F.col("x").alias("child_x"), F.col("y").alias("child_y"), "n")
-    # The first level has at most 64 cells, and every position is measured against each of them.
+    A filled cell is one number: its place there, and how many reports it has, up to ``k``.
+    """
+    place = F.col("x") % SIDE * SIDE + F.col("y") % SIDE
+    code = (F.least("n", F.lit(k)) * SIDE ** 2 + place).cast("short" if k < 512 else "long")
+    tree, cells = {}, reports.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
+    for level in range(LEVELS, 0, -1):
+        tree[level] = materialize(
+            cells.select(F.shiftright("x", STEP).alias("x"), F.shiftright("y", STEP).alias("y"), "n",
+                         code.alias("code"))
+            .groupBy("x", "y").agg(F.sum("n").alias("n"), F.collect_list("code").alias("inside")))
+        cells = tree[level].select("x", "y", "n")
+    return tree
+
+
+def _descend(open_cells: DataFrame, tree: dict[int, DataFrame], level: int, k: int) -> DataFrame:
+    """The cells of ``level`` that may hold one of the ``k`` nearest reports of a position.
+
+    ``enough`` is a distance within which a position is known to have ``k`` reports.
+    """
+    cells = tree[level].select("x", "y", "inside")
     if level <= SMALL_LEVELS:
-        cells = F.broadcast(cells)
+        met = open_cells.join(F.broadcast(cells), ["x", "y"])
+    else:
+        # A position's cells come together while those inside are still packed: they are many times as many.
+        met = open_cells.join(cells, ["x", "y"]).repartition("position")
     width, height = 360 / (1 << STEP * level), 180 / (1 << STEP * level)
-    lng = (F.col("child_x") + 0.5) * width - 180
-    lat = (F.col("child_y") + 0.5) * height - 90
+    lng = (F.col("x") + 0.5) * width - 180
+    lat = (F.col("y") + 0.5) * height - 90
     # Along the middle parallel, then along a meridian: no way inside the cell is longer.
     reach = F.radians(F.cos(F.radians(lat)) * (width / 2) + height / 2) + MARGIN
-    position = Window.partitionBy("lng", "lat")
+    position = Window.partitionBy("position")
     nearest_first = position.orderBy("far").rowsBetween(Window.unboundedPreceding, 0)
-    return (open_cells.join(cells, (F.col("x") == F.col("parent_x")) & (F.col("y") == F.col("parent_y")))
+    place = F.col("code") % SIDE ** 2
+    return (met.withColumn("code", F.explode("inside"))
+            .select("position", "lng", "lat", "enough",
+                    (F.col("x") * SIDE + F.floor(place / SIDE)).cast("int").alias("x"),
+                    (F.col("y") * SIDE + place % SIDE).cast("int").alias("y"),
+                    F.floor(F.col("code") / SIDE ** 2).alias("n"))
             .withColumn("middle", angle(F.col("lng"), F.col("lat"), lng, lat))
-            .select("lng", "lat", F.col("child_x").alias("x"), F.col("child_y").alias("y"), "n",
-                    (F.col("middle") - reach).alias("near"), (F.col("middle") + reach).alias("far"))
+            .withColumns({"near": F.col("middle") - reach, "far": F.col("middle") + reach})
+            .where("enough is null or near <= enough")
             .withColumn("within", F.sum("n").over(nearest_first))
-            .withColumn("enough", F.min(F.when(F.col("within") >= k, F.col("far"))).over(position))
+            .withColumn("enough", F.least("enough", F.min(
+                F.when(F.col("within") >= k, F.col("far"))).over(position)))
             .where("enough is null or near <= enough")
-            .select("lng", "lat", "x", "y"))
+            .select("position", "lng", "lat", "enough", "x", "y"))
 
 
 def nearest_reports(points: DataFrame, sightings: DataFrame, k: int = 10) -> DataFrame:
@@ -99,12 +113,15 @@ def nearest_reports(points: DataFrame, sightings: DataFrame, k: int = 10) -> Dat
     and all reports are listed where there are fewer than ``k``.
     """
     reports = materialize(_reports(sightings, k))
-    tree = materialize(_cell_tree(reports))
+    tree = _cell_tree(reports, k)
     placed = points.where("lng is not null and lat is not null and not isnan(lng) and not isnan(lat)")
-    cells = placed.select("lng", "lat", F.lit(0).alias("x"), F.lit(0).alias("y")).distinct()
+    positions = materialize(placed.select("lng", "lat").distinct()
+                            .withColumn("position", F.monotonically_increasing_id()))
+    cells = positions.select("position", "lng", "lat", F.lit(None).cast("double").alias("enough"),
+                             F.lit(0).alias("x"), F.lit(0).alias("y"))
     for level in range(1, LEVELS + 1):
         cells = _descend(cells, tree, level, k)
-    order = Window.partitionBy("lng", "lat").orderBy("distance_km", *_latest_first())
+    order = Window.partitionBy("position").orderBy("distance_km", *_latest_first())
     found = (materialize(cells).join(reports, ["x", "y"])
              .withColumn("distance_km", EARTH_KM * angle(F.col("lng"), F.col("lat"),
                                                          F.col("report_lng"), F.col("report_lat")))
