@@ -145,7 +145,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         raw = raw.select("*", F.col("_metadata.file_path").alias("_path"),
                          F.col("_metadata.row_index").alias("_row"))
         files = with_global_rank(raw.select("_path").distinct(), [F.col("_path")], "_file", start=0)
-        raw = raw.join(files, "_path").withColumn(
+        # One row per file.  Without the hint, all rows of a file may be gathered in one task.
+        raw = raw.join(F.broadcast(files), "_path").withColumn(
             "obs_id", F.col("_file") * F.lit(1 << ROW_INDEX_BITS) + F.col("_row"))
         by_name["obs_id"] = "obs_id"
     cols = []

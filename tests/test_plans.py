@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 import pytest
 
 from flocklens.functions.geometry import load_zones
 from flocklens.operators import drilldown, grids, hexmap, nearest, regions, rollups, rows, table_view
-from flocklens.sources.tables import read_sightings, read_table
+from flocklens.sources.tables import read_export, read_sightings, read_table
 
 
 def plan(df) -> str:
@@ -89,3 +90,10 @@ def test_cells_near_a_position_are_shuffled_packed(spark, large_tables):
                       "FROM VALUES (2048, 2048), (2047, 2047) AS cells(x, y)")
     p = plan(nearest._descend(start, nearest._cell_tree(reports, 10), 5, 10))
     assert "SortMergeJoin" in p and p.index("Generate") < p.index("Exchange")
+
+
+def test_rows_of_an_export_file_are_not_gathered(spark, sf001, large_tables):
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/export"
+    read_sightings(spark, sf001).drop("obs_id").limit(50).write.parquet(folder)
+    p = plan(read_export(spark, folder))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
